@@ -466,3 +466,29 @@ def stale_key_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights standing in the replayed Silver under more than one tail."""
     silver = refresh.read_silver(spark, _replayed(spark, source_dir, "stale_keys"))
     return quality.stale_key_variants(silver)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def feed_landing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed feed file appended to Bronze by the landing stream, exactly once."""
+    from apron.streaming import feeds as streaming
+
+    layout = fresh_layout(spark, "landing_stream")
+    return streaming.feed_landing_stream(spark, source_dir, layout, "flight_feeds.parquet")
+
+
+def feed_merge_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver kept current by the merge stream once every feed file is processed."""
+    from apron.streaming import feeds as streaming
+
+    layout = fresh_layout(spark, "merge_stream")
+    return streaming.feed_merge_stream(
+        spark,
+        source_dir,
+        layout,
+        _delivery(source_dir, "flight_history"),
+        HISTORY_LOAD_TIME,
+        file_pattern="flight_feeds.parquet",
+    )
