@@ -180,6 +180,16 @@ def silver_bounds(spark: SparkSession, layout: Layout) -> tuple[dt.date, dt.date
     return row["lo"], row["hi"]
 
 
+def merged_bounds(
+    old_bounds: tuple[dt.date, dt.date] | None, feed_dates: Sequence[dt.date]
+) -> tuple[dt.date, dt.date]:
+    """Silver's bounds after a merge: a merge only adds the feed's dates."""
+    lo, hi = min(feed_dates), max(feed_dates)
+    if old_bounds is None:
+        return lo, hi
+    return min(old_bounds[0], lo), max(old_bounds[1], hi)
+
+
 def publish_merge(
     spark: SparkSession, layout: Layout, kept: DataFrame, feed_dates: Sequence[dt.date], tag: str
 ) -> None:
@@ -273,7 +283,7 @@ def write_run_log(spark: SparkSession, layout: Layout, record: RunRecord, band:
 def stage_ranked_feed(spark: SparkSession, layout: Layout, landed: DataFrame, tag: str) -> tuple[DataFrame, str]:
     """Prepare and rank the landed feed once, staged as Parquet for its readers."""
     staging = layout.staging(f"feed-{tag}")
-    write_table(add_dedup_rank(prepare_flights(landed)), staging)
+    write_table(add_dedup_rank(prepare_flights(landed).repartitionByRange(*FLIGHT_KEY)), staging)
     return read_table(spark, staging), staging
 
 
@@ -350,7 +360,7 @@ def daily_update_run(
         old_bounds = silver_bounds(spark, layout)
         quarantine_feed_rejects(layout, ranked, run_date)
         publish_merge(spark, layout, survivors(ranked), record.feed_dates, run_date.isoformat())
-        new_bounds = silver_bounds(spark, layout)
+        new_bounds = merged_bounds(old_bounds, record.feed_dates)
         refresh_gold_window(
             spark, layout, record.first_day, record.last_day, old_bounds, new_bounds, run_date.isoformat()
         )

@@ -20,7 +20,7 @@ from apron.operators.prepare import prepare_flights
 from apron.operators.quality import enforce_key_gate, require_columns
 from apron.plans.layout import Layout
 from apron.plans.storage import drop_staging
-from apron.schema import FLIGHT_DATE, REQUIRED_FLIGHT_COLUMNS, ROW_RANK
+from apron.schema import FLIGHT_DATE, FLIGHT_KEY, REQUIRED_FLIGHT_COLUMNS
 from apron.sources.files import (
     export_csv,
     read_delivered,
@@ -74,8 +74,15 @@ def land_bronze(
 
 
 def master_flights(bronze: DataFrame) -> DataFrame:
-    """Prepared Bronze flights ranked within their business key (``ROW_RANK``)."""
-    return add_dedup_rank(prepare_flights(bronze))
+    """Prepared Bronze flights ranked within their business key (``ROW_RANK``).
+
+    The rows are range-partitioned on the key before ranking. The key starts
+    with the date, so the ranking window reuses that exchange (one shuffle in
+    all) and every task ends up holding a contiguous run of dates: written
+    partitioned by ``FLIGHT_DATE``, each task produces a file for one or two
+    dates instead of one per date, with no second shuffle.
+    """
+    return add_dedup_rank(prepare_flights(bronze).repartitionByRange(*FLIGHT_KEY))
 
 
 def load_silver(spark: SparkSession, layout: Layout) -> dict[str, int]:
@@ -90,8 +97,8 @@ def load_silver(spark: SparkSession, layout: Layout) -> dict[str, int]:
     bronze = read_table(spark, layout.bronze_flights)
     require_columns(bronze, REQUIRED_FLIGHT_COLUMNS)
     staging = layout.staging("silver")
-    write_table(master_flights(bronze), staging, partition_by=FLIGHT_DATE)
-    ranked = _restore_order(read_table(spark, staging), bronze.columns)
+    write_table(master_flights(bronze), staging)
+    ranked = read_table(spark, staging)
     report = enforce_key_gate(survivors(ranked))
     write_table(survivors(ranked), layout.silver, partition_by=FLIGHT_DATE)
     observed = Observation("rejects")
@@ -100,12 +107,6 @@ def load_silver(spark: SparkSession, layout: Layout) -> dict[str, int]:
     return {"SILVER": int(report["ROWS"]), "REJECTED": int(observed.get["rows"])}
 
 
-def _restore_order(staged: DataFrame, bronze_columns: list[str]) -> DataFrame:
-    """Column order of a prepared, ranked table read back from partitioned files."""
-    prepared = [*bronze_columns, FLIGHT_DATE, "SCHEDULED_DEPARTURE_MINUTE", "DEPARTURE_MINUTE", "ARRIVAL_MINUTE"]
-    return staged.select(*prepared, ROW_RANK)
-
-
 def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
     """Silver with its columns in table order (the date partition last but three)."""
     silver = read_table(spark, layout.silver)
