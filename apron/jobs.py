@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apron.defaults import HISTORY_LOAD_TIME, MAX_GROWTH, SAMPLE_ROWS, delivered_name
 from apron.operators import intervals, profiling, quality
 from apron.operators.mastering import add_dedup_rank, deduplicate, rejects, survivors, upsert
 from apron.operators.prepare import clock_minutes as clock_minutes_of
@@ -38,12 +39,6 @@ from apron.schema import (
 from apron.sources.feeds import land_feed_rows, run_dates
 from apron.sources.files import read_delivered, read_table
 
-# When the historical extract was loaded into Bronze; earlier than every feed.
-HISTORY_LOAD_TIME = dt.datetime(2025, 3, 28, 0, 0, tzinfo=dt.timezone.utc)
-# Largest tolerated growth of a flight date already in Silver, as a fraction.
-MAX_GROWTH = 0.01
-# Rows kept by the duplicate sample.
-SAMPLE_ROWS = 50
 
 
 def _path(source_dir: str, table: str) -> str:
@@ -51,7 +46,7 @@ def _path(source_dir: str, table: str) -> str:
 
 
 def _delivery(source_dir: str, table: str) -> refresh.Delivery:
-    return refresh.Delivery(_path(source_dir, table))
+    return refresh.Delivery(_path(source_dir, table), source=delivered_name(table))
 
 
 def _history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -176,3 +176,15 @@ SELECT {_FLIGHT_SELECT}, INGESTED_AT, SOURCE, FLIGHT_DATE, SCHEDULED_DEPARTURE_M
        DEPARTURE_MINUTE, ARRIVAL_MINUTE, ROW_RANK, 'DUPLICATE_BUSINESS_KEY' AS REJECT_REASON, RUN_DATE
 FROM feed_ranked WHERE ROW_RANK > 1
 """
+
+_CHANGED = ", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM f.{c} THEN '{c}' END" for c in _COMPARED)
+
+# Target rows the first run corrects, with the names of the changed columns.
+FEED_CORRECTION_ROWS_SQL = f"""
+WITH {SILVER_CTE}, {RUNS_CTE}, {_FIRST_RUN}
+SELECT * FROM (
+    SELECT {", ".join(f"s.{c}" for c in FLIGHT_KEY)}, s.FLIGHT_DATE,
+           list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS CHANGED_COLUMNS
+    FROM silver s JOIN run_feed f ON {" AND ".join(f"f.{c} = s.{c}" for c in FLIGHT_KEY)})
+WHERE len(CHANGED_COLUMNS) > 0
+"""

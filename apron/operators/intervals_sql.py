@@ -9,16 +9,20 @@ from __future__ import annotations
 
 from apron.operators.mastering_sql import SILVER_CTE
 
-_PIECES = f"""
-{SILVER_CTE},
+
+
+def pieces_ctes(silver_ctes: str, silver: str = "silver") -> str:
+    """Interval, piece, aircraft-day and Gold CTEs over the CTE ``silver`` that ``silver_ctes`` defines."""
+    return f"""
+{silver_ctes},
 intervals AS (
     SELECT FLIGHT_DATE, AIRLINE, FLIGHT_NUMBER, TAIL_NUMBER, SCHEDULED_DEPARTURE,
            CAST(SCHEDULED_DEPARTURE_MINUTE + DEPARTURE_DELAY AS INTEGER) AS "START",
            CAST(SCHEDULED_DEPARTURE_MINUTE + DEPARTURE_DELAY + ELAPSED_TIME AS INTEGER) AS "END"
-    FROM silver
+    FROM {silver}
     WHERE DEPARTURE_DELAY IS NOT NULL AND ELAPSED_TIME IS NOT NULL
 ),
-bounds AS (SELECT min(FLIGHT_DATE) AS lo, max(FLIGHT_DATE) AS hi FROM silver),
+bounds AS (SELECT min(FLIGHT_DATE) AS lo, max(FLIGHT_DATE) AS hi FROM {silver}),
 day_pieces AS (
     SELECT *, FLIGHT_DATE - 1 AS CHARGED_DATE,
            greatest(least("END", 0) - greatest("START", -1440), 0) AS MINUTES FROM intervals
@@ -73,15 +77,23 @@ ground AS (
 )
 """
 
-# Gold: ground minutes per date and airline.
-GROUND_TIME_SQL = f"""
-WITH {_PIECES}
+
+def ground_time_sql(silver_ctes: str, silver: str = "silver") -> str:
+    """Gold over the CTE ``silver`` that ``silver_ctes`` defines."""
+    return f"""
+WITH {pieces_ctes(silver_ctes, silver)}
 SELECT FLIGHT_DATE, AIRLINE,
        CAST(sum(AVAILABILITY) AS BIGINT) AS AVAILABILITY,
        CAST(sum(NIGHT_AVAILABILITY) AS BIGINT) AS NIGHT_AVAILABILITY
 FROM ground GROUP BY ALL
 """
 
+
+_PIECES = pieces_ctes(SILVER_CTE)
+
+# Gold: ground minutes per date and airline.
+GROUND_TIME_SQL = ground_time_sql(SILVER_CTE)
+
 # Operated flights as intervals on their own day's clock.
 FLIGHT_INTERVALS_SQL = f"WITH {_PIECES} SELECT * FROM intervals"
 

@@ -8,6 +8,7 @@ oracles: it prepares ``flight_history`` and ranks it within the business key.
 
 from __future__ import annotations
 
+from apron.defaults import HISTORY_LOAD_TIME, delivered_name
 from apron.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 
 _KEY = ", ".join(FLIGHT_KEY)
@@ -22,15 +23,35 @@ def _clock(column: str) -> str:
     return f"CAST((({column} - {column} % 100) // 100 * 60 + {column} % 100) % 1440 AS INTEGER)"
 
 
-# Prepared and ranked history rows; rank 1 is the Silver row of each key.
+_LOAD_TIME = HISTORY_LOAD_TIME.strftime("%Y-%m-%d %H:%M:%S")
+
+# History rows as landed in Bronze with the default lineage.
+BRONZE_FLIGHTS_SQL = f"""
+SELECT *, CAST('{_LOAD_TIME}' AS TIMESTAMP) AS INGESTED_AT,
+       '{delivered_name("flight_history")}' AS SOURCE
+FROM flight_history
+"""
+
+# The lookup lists as landed in Bronze.
+BRONZE_CARRIERS_SQL = f"""
+SELECT *, CAST('{_LOAD_TIME}' AS TIMESTAMP) AS INGESTED_AT, '{delivered_name("carriers")}' AS SOURCE
+FROM carriers
+"""
+BRONZE_AIRPORTS_SQL = f"""
+SELECT *, CAST('{_LOAD_TIME}' AS TIMESTAMP) AS INGESTED_AT, '{delivered_name("airports")}' AS SOURCE
+FROM airports
+"""
+
+# Prepared and ranked Bronze rows; rank 1 is the Silver row of each key.
 SILVER_CTE = f"""
+bronze AS ({BRONZE_FLIGHTS_SQL}),
 prepared AS (
     SELECT * REPLACE (coalesce(TAIL_NUMBER, 'UNKNOWN') AS TAIL_NUMBER),
            make_date(YEAR, MONTH, DAY) AS FLIGHT_DATE,
            {_clock('SCHEDULED_DEPARTURE')} AS SCHEDULED_DEPARTURE_MINUTE,
            {_clock('DEPARTURE_TIME')} AS DEPARTURE_MINUTE,
            {_clock('ARRIVAL_TIME')} AS ARRIVAL_MINUTE
-    FROM flight_history
+    FROM bronze
 ),
 ranked AS (
     SELECT *, CAST(row_number() OVER (
@@ -54,9 +75,12 @@ FROM flight_history
 """
 
 # Raw rows prepared for mastering.
-PREPARED_FLIGHTS_SQL = f"WITH {SILVER_CTE} SELECT * FROM prepared"
+PREPARED_FLIGHTS_SQL = f"WITH {SILVER_CTE} SELECT * EXCLUDE (INGESTED_AT, SOURCE) FROM prepared"
+
+# Bronze rows ranked within their key.
+DEDUP_RANKED_FLIGHTS_SQL = f"WITH {SILVER_CTE} SELECT * FROM ranked"
 
-# Silver rows (without lineage, which depends on the load parameters).
+# Silver rows of the historical extract.
 SILVER_ROWS_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver"
 
 # Rows losing deduplication, with their rank.
