@@ -13,6 +13,7 @@ the same key, every other target row stays, and nothing is deleted.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,10 +50,72 @@ def add_dedup_rank(
     return df.withColumn(ROW_RANK, F.row_number().over(window).cast("int"))
 
 
+def _null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str], prefix: str) -> Column:
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in columns])
+
+
+def add_dedup_rank_split(
+    df: DataFrame,
+    key: Sequence[str] = FLIGHT_KEY,
+    scope: Sequence[str] = (),
+    hot_key_rows: int = 1_000_000,
+) -> DataFrame:
+    """``add_dedup_rank`` that spreads keys holding more than ``hot_key_rows`` rows.
+
+    Ordinary keys are range-partitioned on the key and ranked by one window, as
+    in ``add_dedup_rank``. Rows of hot keys are range-partitioned on the key
+    *and* the survivor order, so one key spans several tasks in order; each
+    task numbers its slice of the key, and a per-(key, slice) count table -
+    at most ``rows / hot_key_rows`` keys times the number of slices, so its
+    size is bounded and it is broadcast - supplies every slice's offset.
+    Ranks equal the plain window's (exact copies are interchangeable).
+    """
+    group = [*scope, *key]
+    order = survivor_order(df.columns, key)
+    hot = (
+        df.groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > hot_key_rows)
+        .select(*(F.col(c).alias(f"_hot_{c}") for c in group), F.lit(True).alias("_hot"))
+    )
+    flagged = df.join(F.broadcast(hot), _null_safe_on(df, hot, group, "_hot_"), "left").select(
+        *df.columns, F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot")
+    )
+    cold = add_dedup_rank(
+        flagged.where(~F.col("_hot")).drop("_hot").repartitionByRange(*group), key, scope
+    )
+    sliced = (
+        flagged.where(F.col("_hot"))
+        .drop("_hot")
+        .repartitionByRange(*(F.col(c).asc_nulls_first() for c in group), *order)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    local = sliced.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order))
+    )
+    slice_sizes = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slice_sizes.select(
+        *(F.col(c).alias(f"_off_{c}") for c in group),
+        F.col("_slice").alias("_off_slice"),
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    on = _null_safe_on(local, offsets, group, "_off_") & (local["_slice"] == offsets["_off_slice"])
+    hot_ranked = local.join(F.broadcast(offsets), on, "inner").select(
+        *df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(ROW_RANK)
+    )
+    return cold.unionByName(hot_ranked)
+
+
 def deduplicate(
     df: DataFrame, key: Sequence[str] = FLIGHT_KEY, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Keep the first-ranked row of every key; exact copies collapse to one."""
+    """Keep the first-ranked row of every key; exact copies collapse to one.
+
+    Spark plans the rank-1 filter as a window group limit that also runs
+    before the shuffle, so each task sends at most one row per key: a key
+    with many rows does not load one task.
+    """
     return add_dedup_rank(df, key, scope).where(F.col(ROW_RANK) == 1).drop(ROW_RANK)
 
 

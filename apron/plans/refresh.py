@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from apron.operators.intervals import ground_time
-from apron.operators.mastering import add_dedup_rank, rejects, survivors
+from apron.operators.mastering import add_dedup_rank_split, rejects, survivors
 from apron.operators.prepare import prepare_flights
 from apron.operators.quality import enforce_key_gate, require_columns
 from apron.plans.layout import Layout
 from apron.plans.storage import drop_staging
-from apron.schema import FLIGHT_DATE, FLIGHT_KEY, REQUIRED_FLIGHT_COLUMNS
+from apron.schema import FLIGHT_DATE, REQUIRED_FLIGHT_COLUMNS
 from apron.sources.files import (
     export_csv,
     read_delivered,
@@ -29,6 +29,9 @@ from apron.sources.files import (
     write_table,
 )
 
+# A business key with more rows than this is ranked across several tasks.
+HOT_KEY_ROWS = 1_000_000
+
 GOLD_DDL = "FLIGHT_DATE date, AIRLINE string, AVAILABILITY bigint, NIGHT_AVAILABILITY bigint"
 GOLD_COLUMNS = ["FLIGHT_DATE", "AIRLINE", "AVAILABILITY", "NIGHT_AVAILABILITY"]
 GOLD_ORDER = ["FLIGHT_DATE", "AIRLINE"]
@@ -73,16 +76,17 @@ def land_bronze(
     return int(observed.get["rows"])
 
 
-def master_flights(bronze: DataFrame) -> DataFrame:
+def master_flights(bronze: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Prepared Bronze flights ranked within their business key (``ROW_RANK``).
 
     The rows are range-partitioned on the key before ranking. The key starts
     with the date, so the ranking window reuses that exchange (one shuffle in
     all) and every task ends up holding a contiguous run of dates: written
     partitioned by ``FLIGHT_DATE``, each task produces a file for one or two
-    dates instead of one per date, with no second shuffle.
+    dates instead of one per date, with no second shuffle. A key holding more
+    than ``hot_key_rows`` rows is ranked across several tasks instead of one.
     """
-    return add_dedup_rank(prepare_flights(bronze).repartitionByRange(*FLIGHT_KEY))
+    return add_dedup_rank_split(prepare_flights(bronze), hot_key_rows=hot_key_rows)
 
 
 def load_silver(spark: SparkSession, layout: Layout) -> dict[str, int]:

@@ -114,3 +114,23 @@ def test_missed_run_days(spark):
     )
     got = sorted(r[0] for r in quality.missed_run_days(runs).collect())
     assert got == [dt.date(2025, 3, 30), dt.date(2025, 3, 31), dt.date(2025, 4, 2)]
+
+
+def test_split_ranking_matches_window_on_hot_keys(spark):
+    # Key 1 holds most rows (hot); keys 2 and 3 are ordinary; rows differ by delay and origin.
+    rows = [row(flight=1, delay=i % 97, origin=None if i % 13 == 0 else f"O{i % 7}") for i in range(600)]
+    rows += [row(flight=2, delay=i) for i in range(3)] + [row(flight=3)]
+    df = frame(spark, rows).repartition(5)
+    from apron.operators.mastering import add_dedup_rank_split
+
+    plain = add_dedup_rank(df)
+    split = add_dedup_rank_split(df, hot_key_rows=50)
+    key_order = ["FLIGHT_NUMBER", "ROW_RANK"]
+    assert split.count() == plain.count()
+
+    def ranked(frame_):
+        return sorted(
+            (r.FLIGHT_NUMBER, r.ROW_RANK, r.DEPARTURE_DELAY, r.ORIGIN_AIRPORT) for r in frame_.orderBy(*key_order).collect()
+        )
+
+    assert ranked(split) == ranked(plain)
