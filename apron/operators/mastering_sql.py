@@ -9,7 +9,7 @@ oracles: it prepares ``flight_history`` and ranks it within the business key.
 from __future__ import annotations
 
 from apron.defaults import HISTORY_LOAD_TIME, delivered_name
-from apron.schema import FLIGHT_COLUMNS, FLIGHT_KEY
+from apron.schema import FLIGHT_COLUMNS, FLIGHT_KEY, REQUIRED_FLIGHT_COLUMNS
 
 _KEY = ", ".join(FLIGHT_KEY)
 _TIE_BREAK = ", ".join(
@@ -120,3 +120,11 @@ SELECT FLIGHT_DATE,
        true AS BALANCED
 FROM ranked GROUP BY FLIGHT_DATE
 """
+
+# Required columns the historical extract lacks, with their place in the list.
+REQUIRED_COLUMNS_CHECK_SQL = (
+    "SELECT name AS COLUMN_NAME, CAST(pos AS INTEGER) AS POSITION FROM (VALUES "
+    + ", ".join(f"('{c}', {i})" for i, c in enumerate(REQUIRED_FLIGHT_COLUMNS, start=1))
+    + ") AS required(name, pos) "
+    + "WHERE name NOT IN (SELECT column_name FROM (DESCRIBE flight_history))"
+)
