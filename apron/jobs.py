@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from apron.defaults import HISTORY_LOAD_TIME, MAX_GROWTH, SAMPLE_ROWS, delivered_name
 from apron.operators import intervals, profiling, quality
-from apron.operators.mastering import add_dedup_rank, deduplicate, rejects, survivors, upsert
+from apron.operators.mastering import add_dedup_rank, deduplicate, rejects, upsert
 from apron.operators.prepare import clock_minutes as clock_minutes_of
 from apron.operators.prepare import prepare_flights as prepare
 from apron.plans import daily, refresh
@@ -62,8 +62,12 @@ def _bronze_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver rows computed on the fly (no write, no gate)."""
-    return survivors(refresh.master_flights(_bronze_history(spark, source_dir)))
+    """Silver rows computed on the fly (no write, no gate).
+
+    Only the survivors are needed, so the rank-1 window limit applies and
+    each task sends at most one row per key to the shuffle.
+    """
+    return deduplicate(prepare(_bronze_history(spark, source_dir)))
 
 
 def _silver_bounds(spark: SparkSession, source_dir: str):

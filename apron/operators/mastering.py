@@ -54,6 +54,25 @@ def _null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str], pre
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in columns])
 
 
+def hot_keys(df: DataFrame, group: Sequence[str], hot_key_rows: int, seed: int = 17) -> DataFrame:
+    """Keys likely to hold more than ``hot_key_rows`` rows, found on a sample.
+
+    The sample keeps about 200 rows of a key at the threshold, so a hot key is
+    all but certain to be found, and the result is bounded: at most
+    ``2 * rows / hot_key_rows`` keys. Only key columns are read. A key the
+    sample misses is still ranked exactly, just in one task.
+    """
+    fraction = min(1.0, 200.0 / hot_key_rows)
+    return (
+        df.select(*group)
+        .sample(withReplacement=False, fraction=fraction, seed=seed)
+        .groupBy(*group)
+        .count()
+        .where(F.col("count") >= hot_key_rows * fraction / 2)
+        .select(*group)
+    )
+
+
 def add_dedup_rank_split(
     df: DataFrame,
     key: Sequence[str] = FLIGHT_KEY,
@@ -62,21 +81,22 @@ def add_dedup_rank_split(
 ) -> DataFrame:
     """``add_dedup_rank`` that spreads keys holding more than ``hot_key_rows`` rows.
 
-    Ordinary keys are range-partitioned on the key and ranked by one window, as
-    in ``add_dedup_rank``. Rows of hot keys are range-partitioned on the key
-    *and* the survivor order, so one key spans several tasks in order; each
-    task numbers its slice of the key, and a per-(key, slice) count table -
-    at most ``rows / hot_key_rows`` keys times the number of slices, so its
-    size is bounded and it is broadcast - supplies every slice's offset.
-    Ranks equal the plain window's (exact copies are interchangeable).
+    Runs one small job first: ``hot_keys`` on a sample. Without hot keys the
+    rows are range-partitioned on the key and ranked by one window that reuses
+    that exchange. Otherwise ordinary keys take that path, and rows of hot
+    keys are range-partitioned on the key *and* the survivor order, so one key
+    spans several tasks in order; each task numbers its slice of the key, and a
+    per-(key, slice) count table - hot keys times slices, so bounded - gives
+    every slice its offset. Ranks equal the plain window's (exact copies are
+    interchangeable).
     """
     group = [*scope, *key]
     order = survivor_order(df.columns, key)
-    hot = (
-        df.groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_key_rows)
-        .select(*(F.col(c).alias(f"_hot_{c}") for c in group), F.lit(True).alias("_hot"))
+    found = hot_keys(df, group, hot_key_rows).collect()
+    if not found:
+        return add_dedup_rank(df.repartitionByRange(*group), key, scope)
+    hot = df.sparkSession.createDataFrame(found, df.select(*group).schema).select(
+        *(F.col(c).alias(f"_hot_{c}") for c in group), F.lit(True).alias("_hot")
     )
     flagged = df.join(F.broadcast(hot), _null_safe_on(df, hot, group, "_hot_"), "left").select(
         *df.columns, F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot")
