@@ -136,12 +136,13 @@ def approx_daily_key_profile(
 
 
 def source_profile_summary(df: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFrame:
-    """One-row profile: volume per day, blank tails and duplicate keys.
+    """One-row profile: volume per day, blank tails and duplicate business keys.
 
-    Rows per date feed the volume figures; blank tails and duplicate keys are
-    scalar subqueries over the same table. The distinct rows behind repeated
-    keys come from a grouping on every column (copies collapse map-side)
-    followed by a grouping on the key.
+    Rows per date feed the volume figures; blank tails and the duplicate
+    figures are scalar subqueries over the same table. Keys are counted on the
+    key columns alone (partially aggregated), and only the rows of repeated
+    keys - found by a semi join - are grouped on every column to count the
+    distinct ones, so the wide shuffle covers the duplicates, not the table.
     """
     per_day = rows_per_day(df)
     volume = per_day.agg(
@@ -155,25 +156,27 @@ def source_profile_summary(df: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> Da
     )
     blanks = df.agg(F.count_if(is_blank("TAIL_NUMBER")).cast("bigint")).scalar()
     raw_columns = [c for c in df.columns if c not in LINEAGE]
-    distinct_rows = df.groupBy(
-        *(F.col(c) for c in raw_columns)
-    ).agg(F.count(F.lit(1)).alias("_n")).select(
-        *(fill_tail().alias(c) if c == "TAIL_NUMBER" else F.col(c) for c in raw_columns), "_n"
+    filled = [f"_key_{c}" for c in key]
+    keyed = df.select(
+        *raw_columns,
+        *((fill_tail() if c == "TAIL_NUMBER" else F.col(c)).alias(f"_key_{c}") for c in key),
     )
-    per_key = distinct_rows.groupBy(*key).agg(
-        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
+    repeated = (
+        keyed.groupBy(*filled).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
     )
-    dups = per_key.agg(
+    key_stats = repeated.agg(
         F.struct(
-            F.count_if(F.col("_rows") > 1).cast("bigint").alias("keys"),
-            F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0))
-            .cast("bigint")
-            .alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_distinct"))), F.lit(0))
-            .cast("bigint")
-            .alias("distinct"),
+            F.count(F.lit(1)).cast("bigint").alias("keys"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
         )
     ).scalar()
+    distinct_rows = (
+        keyed.join(repeated.select(*filled), filled, "left_semi")
+        .select(*raw_columns)
+        .distinct()
+        .agg(F.count(F.lit(1)).cast("bigint"))
+        .scalar()
+    )
     return volume.select(
         "ROWS",
         "DISTINCT_DAYS",
@@ -183,7 +186,7 @@ def source_profile_summary(df: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> Da
         "AVG_ROWS",
         "MAX_ROWS",
         blanks.alias("BLANK_TAIL_ROWS"),
-        dups.getField("keys").alias("DUPLICATE_KEYS"),
-        dups.getField("rows").alias("DUPLICATE_KEY_ROWS"),
-        dups.getField("distinct").alias("DISTINCT_DUPLICATE_ROWS"),
+        key_stats.getField("keys").alias("DUPLICATE_KEYS"),
+        key_stats.getField("rows").alias("DUPLICATE_KEY_ROWS"),
+        distinct_rows.alias("DISTINCT_DUPLICATE_ROWS"),
     )

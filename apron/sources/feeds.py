@@ -33,7 +33,14 @@ def land_feed_rows(feeds: DataFrame, run_date: dt.date | None = None) -> DataFra
     flight_columns = [c for c in feeds.columns if c not in (FEED_FILE, RECEIVED_AT)]
     landed = with_run_date(feeds)
     if run_date is not None:
-        landed = landed.where(F.col(RUN_DATE) == F.lit(run_date))
+        # The instant range lets the scan skip files and row groups by RECEIVED_AT.
+        start = dt.datetime.combine(run_date, dt.time(), tzinfo=dt.timezone.utc)
+        received = F.col(RECEIVED_AT).cast("timestamp")
+        landed = landed.where(
+            (received >= F.lit(start))
+            & (received < F.lit(start + dt.timedelta(days=1)))
+            & (F.col(RUN_DATE) == F.lit(run_date))
+        )
     return landed.select(
         *flight_columns,
         F.col(RECEIVED_AT).cast("timestamp").alias(INGESTED_AT),
