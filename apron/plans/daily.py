@@ -251,6 +251,28 @@ def refresh_gold_window(
     return lo, hi
 
 
+def pre_merge_bounds(spark: SparkSession, layout: Layout, run_date: dt.date) -> tuple[dt.date, dt.date] | None:
+    """Silver's bounds before this run's merge, kept across a stop and rerun.
+
+    The first attempt reads them from Silver and records them under the run
+    date before anything is published; a rerun after a stop reads the record,
+    because Silver may already hold part of the merge. Gold then recomputes
+    the same dates either way.
+    """
+    partition = f"{layout.pending_bounds}/{RUN_DATE}={run_date.isoformat()}"
+    if path_exists(spark, f"{partition}"):
+        row = spark.read.parquet(partition).first()
+        if row is not None:
+            return (row["FIRST_DATE"], row["LAST_DATE"]) if row["FIRST_DATE"] is not None else None
+    bounds = silver_bounds(spark, layout)
+    record = spark.createDataFrame(
+        [(run_date, *(bounds if bounds else (None, None)))],
+        f"{RUN_DATE} date, FIRST_DATE date, LAST_DATE date",
+    )
+    overwrite_partitions(record, layout.pending_bounds, RUN_DATE)
+    return bounds
+
+
 # ---------------------------------------------------------------- run log
 
 
@@ -358,7 +380,7 @@ def daily_update_run(
     if record.failed_checks:
         record.merged_rows = 0
     else:
-        old_bounds = silver_bounds(spark, layout)
+        old_bounds = pre_merge_bounds(spark, layout, run_date)
         quarantine_feed_rejects(layout, ranked, run_date)
         publish_merge(spark, layout, survivors(ranked), record.feed_dates, run_date.isoformat())
         new_bounds = merged_bounds(old_bounds, record.feed_dates)

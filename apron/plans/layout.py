@@ -67,6 +67,11 @@ class Layout:
         """One row per daily run, partitioned by ``RUN_DATE``."""
         return self._path("state/run_log")
 
+    @property
+    def pending_bounds(self) -> str:
+        """Silver's bounds before each run's merge, by ``RUN_DATE``."""
+        return self._path("state/pending_bounds")
+
     def staging(self, name: str) -> str:
         """A fresh staging folder for one step of one run."""
         return self._path(f"state/staging/{name}-{uuid.uuid4().hex}")
