@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from apron.operators import quality
 from apron.operators.intervals import ground_time
-from apron.operators.mastering import deduplicate
+from apron.operators.mastering import deduplicate, survivors
 from apron.operators.prepare import prepare_flights
 from apron.plans import daily, refresh
 from apron.plans.layout import Layout
@@ -213,3 +213,53 @@ def test_landing_stream_lands_every_row_once(spark, small):
     # A restart finds nothing new to land.
     again = feed_landing_stream(spark, small, layout, "flight_feeds.parquet")
     assert again.count() == expected.count()
+
+
+def test_rerun_after_stop_between_publish_and_gold(spark, small, replayed):
+    _, records = replayed
+    run_date = records[0].run_date
+    feeds = _feeds(spark, small)
+    clean = _layout(spark, "clean")
+    daily.initial_load(spark, clean, _history(small), LOAD_TIME)
+    band = quality.volume_band(spark.read.parquet(clean.silver), 0.5, 1.25)
+    daily.daily_update_run(spark, clean, feeds, run_date, band)
+
+    stopped = _layout(spark, "stopped")
+    daily.initial_load(spark, stopped, _history(small), LOAD_TIME)
+    # Simulate a stop after Silver was published, before Gold and the log.
+    landed = daily.land_feed(spark, stopped, feeds, run_date)
+    ranked, _ = daily.stage_ranked_feed(spark, stopped, landed, "stopped")
+    summary = daily.summarise_feed(ranked)
+    dates = sorted(d for d in summary.kept_per_date if d is not None)
+    daily.pre_merge_bounds(spark, stopped, run_date)
+    daily.publish_merge(spark, stopped, survivors(ranked), dates, "stopped")
+    assert daily.read_run_log(spark, stopped).count() == 0
+
+    daily.daily_update_run(spark, stopped, feeds, run_date, band)
+    assert _rows(refresh.read_silver(spark, stopped)) == _rows(refresh.read_silver(spark, clean))
+    assert _rows(refresh.read_gold(spark, stopped)) == _rows(refresh.read_gold(spark, clean))
+    assert _rows(daily.read_run_log(spark, stopped)) == _rows(daily.read_run_log(spark, clean))
+
+
+def test_csv_delivery_lands_like_parquet(spark, small, scratch_dir):
+    # The extract re-delivered as CSV with a header: inferred types give the same rows.
+    source = spark.read.parquet(f"{small}/flight_history.parquet")
+    source.coalesce(1).write.option("header", True).csv(f"{scratch_dir}/flights_csv")
+    layout = _layout(spark, "csv")
+    rows = refresh.land_bronze(
+        spark,
+        refresh.Delivery(f"{scratch_dir}/flights_csv", "csv", source="flights.csv"),
+        layout.bronze_flights,
+        LOAD_TIME,
+        REQUIRED_FLIGHT_COLUMNS,
+    )
+    assert rows == source.count()
+    landed = spark.read.parquet(layout.bronze_flights)
+    assert _rows(landed.drop(*LINEAGE)) == _rows(source.select(*[c for c in landed.columns if c not in LINEAGE]))
+    assert {r.SOURCE for r in landed.select("SOURCE").distinct().collect()} == {"flights.csv"}
+
+
+def test_missing_delivery_fails(spark, scratch_dir):
+    layout = _layout(spark, "missing")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        refresh.land_bronze(spark, refresh.Delivery(f"{scratch_dir}/nothing.csv", "csv"), layout.bronze_flights, LOAD_TIME)
