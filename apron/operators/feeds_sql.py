@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the daily-feed checks.
+"""Independent DuckDB SQL for the daily-feed checks.
 
 A run is every ``flight_feeds`` row received on one UTC date; its rows are
 prepared and ranked like Silver within the run. The single-run reports use the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the interval analytics over the flight extract.
+"""Independent DuckDB SQL for the interval analytics over the flight extract.
 
 Written the long way - a union per charged day, separate night pieces, a
 left join for nights and a ranking window for the owner - so the oracle does

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for preparation and mastering of the flight extract.
+"""Independent DuckDB SQL for preparation and mastering of the flight extract.
 
 Independent formulations of what the Spark operators compute, used by the
 tests as an oracle over the same Parquet tables, registered as views under

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profiling reports over the raw flight extract."""
+"""Independent DuckDB SQL for the profiling reports over the raw flight extract."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the daily update, stated without replaying.
+"""Independent DuckDB SQL for the daily update, stated without replaying.
 
 Merges never delete and the feed always wins, and a run's checks depend only
 on its own feed and the band from the initial Silver. So after any sequence of
