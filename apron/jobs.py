@@ -259,6 +259,15 @@ def duplicate_kind_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.duplicate_kind_counts(profiling.duplicate_key_rows(_history(spark, source_dir)))
 
 
+def unknown_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier and airport codes in the extract that the lookup lists lack."""
+    return profiling.unknown_code_counts(
+        _history(spark, source_dir),
+        read_delivered(spark, _path(source_dir, "carriers")),
+        read_delivered(spark, _path(source_dir, "airports")),
+    )
+
+
 def approx_daily_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.approx_daily_key_profile(_history(spark, source_dir))
 

@@ -190,3 +190,34 @@ def source_profile_summary(df: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> Da
         key_stats.getField("rows").alias("DUPLICATE_KEY_ROWS"),
         distinct_rows.alias("DISTINCT_DUPLICATE_ROWS"),
     )
+
+
+def unknown_code_counts(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
+    """Carrier and airport codes used by flights but missing from the lookup lists.
+
+    One row per (``CODE_KIND``, ``CODE``): ``ROWS`` using it and the first and
+    last ``FLIGHT_DATE`` it appears on. The codes are aggregated first
+    (partial aggregation before the shuffle), so the anti join against the
+    lookups only sees one row per distinct code.
+    """
+    kinds = ("AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
+    pairs = F.explode(
+        F.array(*(F.struct(F.lit(k).alias("CODE_KIND"), F.col(k).cast("string").alias("CODE")) for k in kinds))
+    )
+    used = (
+        flights.select(flight_date().alias(FLIGHT_DATE), pairs.alias("_code"))
+        .select(FLIGHT_DATE, "_code.CODE_KIND", "_code.CODE")
+        .where(F.col("CODE").isNotNull())
+        .groupBy("CODE_KIND", "CODE")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("ROWS"),
+            F.min(FLIGHT_DATE).alias("FIRST_DATE"),
+            F.max(FLIGHT_DATE).alias("LAST_DATE"),
+        )
+    )
+    known = carriers.select(F.lit("AIRLINE").alias("CODE_KIND"), F.col("IATA_CODE").alias("CODE"))
+    for kind in kinds[1:]:
+        known = known.unionByName(
+            airports.select(F.lit(kind).alias("CODE_KIND"), F.col("IATA_CODE").alias("CODE"))
+        )
+    return used.join(known, ["CODE_KIND", "CODE"], "left_anti")

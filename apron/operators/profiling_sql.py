@@ -120,3 +120,20 @@ UNION ALL SELECT 'USED', CAST(count(*) AS BIGINT) FROM silver
     WHERE DEPARTURE_DELAY IS NOT NULL AND ELAPSED_TIME IS NOT NULL
 UNION ALL SELECT 'GOLD', CAST(count(*) AS BIGINT) FROM ({GROUND_TIME_SQL})
 """
+
+# Codes used by flights that the carrier and airport lists lack.
+UNKNOWN_CODE_COUNTS_SQL = """
+WITH used AS (
+    SELECT 'AIRLINE' AS CODE_KIND, CAST(AIRLINE AS VARCHAR) AS CODE, make_date(YEAR, MONTH, DAY) AS d FROM flight_history
+    UNION ALL
+    SELECT 'ORIGIN_AIRPORT', CAST(ORIGIN_AIRPORT AS VARCHAR), make_date(YEAR, MONTH, DAY) FROM flight_history
+    UNION ALL
+    SELECT 'DESTINATION_AIRPORT', CAST(DESTINATION_AIRPORT AS VARCHAR), make_date(YEAR, MONTH, DAY) FROM flight_history
+)
+SELECT CODE_KIND, CODE, CAST(count(*) AS BIGINT) AS ROWS, min(d) AS FIRST_DATE, max(d) AS LAST_DATE
+FROM used
+WHERE CODE IS NOT NULL
+  AND NOT (CODE_KIND = 'AIRLINE' AND CODE IN (SELECT IATA_CODE FROM carriers))
+  AND NOT (CODE_KIND <> 'AIRLINE' AND CODE IN (SELECT IATA_CODE FROM airports))
+GROUP BY CODE_KIND, CODE
+"""

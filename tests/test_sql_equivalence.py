@@ -56,6 +56,7 @@ PAIRS = {
     "duplicate_kind_counts": profiling_sql.DUPLICATE_KIND_COUNTS_SQL,
     "source_profile_summary": profiling_sql.SOURCE_PROFILE_SUMMARY_SQL,
     "layer_row_counts": profiling_sql.LAYER_ROW_COUNTS_SQL,
+    "unknown_code_counts": profiling_sql.UNKNOWN_CODE_COUNTS_SQL,
     "feed_calendar_check": feeds_sql.FEED_CALENDAR_CHECK_SQL,
     "feed_volume_check": feeds_sql.FEED_VOLUME_CHECK_SQL,
     "feed_key_check": feeds_sql.FEED_KEY_CHECK_SQL,
