@@ -159,8 +159,9 @@ def aircraft_days(silver: DataFrame, bounds=None) -> DataFrame:
     ``NIGHT_FLIGHT_MINUTES``, ``AIRLINE`` (the credited airline), its
     ``OWNER_MINUTES``, ``AIRLINES`` (sorted codes with day minutes), ``TOP_AIRLINES``
     (how many share the top minutes), ``FLIGHTS`` and ``IS_DAY`` (the
-    aircraft-day exists). The per-group arrays hold at most one entry per
-    airline, so their size is bounded by the carrier list, not by the data.
+    aircraft-day exists). Each group collects one ``(-minutes, airline)`` pair
+    per airline that flew it - bounded by the carrier list, not by the data -
+    and the owner is the least pair, so the aggregation stays hash-based.
     """
     per_airline = airline_minutes(silver, bounds)
     day = F.when(F.col("IN_BOUNDS"), F.col("DAY_MINUTES")).otherwise(F.lit(0))
@@ -168,21 +169,22 @@ def aircraft_days(silver: DataFrame, bounds=None) -> DataFrame:
     grouped = per_airline.groupBy(FLIGHT_DATE, "TAIL_NUMBER").agg(
         F.sum(day).cast("bigint").alias("FLIGHT_MINUTES"),
         F.sum("NIGHT_MINUTES").cast("bigint").alias("NIGHT_FLIGHT_MINUTES"),
-        F.min(F.struct((-day).alias("neg"), F.col("AIRLINE"))).alias("_owner"),
-        F.sort_array(F.collect_list(F.when(flying, F.col("AIRLINE")))).alias("AIRLINES"),
-        F.collect_list(F.when(flying, day)).alias("_minutes"),
+        F.collect_list(F.when(flying, F.struct((-day).alias("neg"), F.col("AIRLINE").alias("airline")))).alias(
+            "_flown"
+        ),
         F.sum(F.when(flying, F.col("FLIGHTS")).otherwise(F.lit(0))).cast("bigint").alias("FLIGHTS"),
     )
-    top = F.array_max("_minutes")
+    owner = F.array_min("_flown")
+    minutes = F.transform("_flown", lambda x: -x["neg"])
     return grouped.select(
         FLIGHT_DATE,
         "TAIL_NUMBER",
-        F.col("_owner.AIRLINE").alias("AIRLINE"),
-        (-F.col("_owner.neg")).cast("bigint").alias("OWNER_MINUTES"),
+        owner["airline"].alias("AIRLINE"),
+        (-owner["neg"]).cast("bigint").alias("OWNER_MINUTES"),
         "FLIGHT_MINUTES",
         "NIGHT_FLIGHT_MINUTES",
-        "AIRLINES",
-        F.size(F.filter("_minutes", lambda m: m == top)).cast("bigint").alias("TOP_AIRLINES"),
+        F.sort_array(F.transform("_flown", lambda x: x["airline"])).alias("AIRLINES"),
+        F.size(F.filter(minutes, lambda m: m == -owner["neg"])).cast("bigint").alias("TOP_AIRLINES"),
         "FLIGHTS",
         (F.col("FLIGHT_MINUTES") > 0).alias("IS_DAY"),
     )
