@@ -48,3 +48,17 @@ def test_duplicate_sample_is_bounded_and_repeatable(spark, data_dir):
     again = [tuple(r) for r in profiling.duplicate_rows_sample(dup.repartition(7), 50).collect()]
     assert len(first) == min(50, dup.count())
     assert first == again
+
+
+def test_runs_do_not_depend_on_session_zone(spark, data_dir):
+    from apron import jobs
+
+    small = os.path.join(data_dir, "sf0.001")
+    utc = sorted(tuple(r) for r in jobs.feed_key_check(spark, small).collect())
+    utc_land = jobs.feed_bronze_land(spark, small).count()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sorted(tuple(r) for r in jobs.feed_key_check(spark, small).collect()) == utc
+        assert jobs.feed_bronze_land(spark, small).count() == utc_land
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
