@@ -239,9 +239,15 @@ def refresh_gold_window(
     staging = layout.staging(f"gold-{tag}")
     write_table(fresh.select(*GOLD_COLUMNS), staging)
     staged = read_table(spark, staging)
-    fresh_dates = {r[0] for r in staged.select(FLIGHT_DATE).distinct().collect()}
     old_gold = read_gold(spark, layout).where(F.col(FLIGHT_DATE).between(F.lit(lo), F.lit(hi)))
-    old_dates = {r[0] for r in old_gold.select(FLIGHT_DATE).distinct().collect()}
+    dates = (
+        staged.select(FLIGHT_DATE, F.lit(True).alias("fresh"))
+        .unionByName(old_gold.select(FLIGHT_DATE, F.lit(False).alias("fresh")))
+        .distinct()
+        .collect()
+    )
+    fresh_dates = {r[FLIGHT_DATE] for r in dates if r["fresh"]}
+    old_dates = {r[FLIGHT_DATE] for r in dates if not r["fresh"]}
     if fresh_dates:
         overwrite_partitions(staged, layout.gold, FLIGHT_DATE)
     gold_schema = read_gold(spark, layout).schema
