@@ -275,7 +275,7 @@ def pre_merge_bounds(spark: SparkSession, layout: Layout, run_date: dt.date) ->
         [(run_date, *(bounds if bounds else (None, None)))],
         f"{RUN_DATE} date, FIRST_DATE date, LAST_DATE date",
     )
-    overwrite_partitions(record, layout.pending_bounds, RUN_DATE)
+    overwrite_partitions(record, layout.pending_bounds, RUN_DATE, rebalance=False)
     return bounds
 
 
@@ -303,7 +303,7 @@ def write_run_log(spark: SparkSession, layout: Layout, record: RunRecord, band:
         float(band[0]),
         float(band[1]),
     )
-    overwrite_partitions(spark.createDataFrame([row], RUN_LOG_DDL), layout.run_log, RUN_DATE)
+    overwrite_partitions(spark.createDataFrame([row], RUN_LOG_DDL), layout.run_log, RUN_DATE, rebalance=False)
 
 
 # ---------------------------------------------------------------- the run

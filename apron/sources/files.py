@@ -70,15 +70,18 @@ def write_table(
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str, rebalance: bool = True) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
     Spark writes the new files to a staging area and swaps each touched
     partition at commit; partitions without rows in ``df`` are left alone.
+    ``rebalance`` spreads rows by partition into well-sized files first; a
+    one-row record (a log entry) skips that shuffle.
     """
+    if rebalance:
+        df = df.hint("rebalance", partition_by)
     (
-        df.hint("rebalance", partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
