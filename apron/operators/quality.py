@@ -297,15 +297,17 @@ def merge_growth_report(
 def stale_key_variants(silver: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFrame:
     """Flights held by two or more Silver rows that differ only in the tail.
 
-    Groups on the key without ``TAIL_NUMBER``; the sorted tails per group are
-    bounded by the rows of one flight, which the key gate keeps unique per tail.
+    Rows are first counted per (flight, tail) - partially aggregated, so many
+    rows of one flight collapse before the shuffle - and then per flight, where
+    the collected tails are the flight's distinct tails only.
     """
     flight = [c for c in key if c != "TAIL_NUMBER"]
+    per_tail = silver.groupBy(*flight, "TAIL_NUMBER").agg(F.count(F.lit(1)).alias("_rows"))
     return (
-        silver.groupBy(*flight)
+        per_tail.groupBy(*flight)
         .agg(
-            F.sort_array(F.collect_set("TAIL_NUMBER")).alias("TAILS"),
-            F.count(F.lit(1)).cast("bigint").alias("ROWS"),
+            F.sort_array(F.collect_list("TAIL_NUMBER")).alias("TAILS"),
+            F.sum("_rows").cast("bigint").alias("ROWS"),
         )
         .where(F.col("ROWS") > 1)
     )
