@@ -228,34 +228,42 @@ def blank_counts_by_column(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rows_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows per flight date, repeats and cancelled flights counted."""
     return profiling.rows_per_day(_history(spark, source_dir))
 
 
 def daily_volume_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last date and the least, mean and greatest rows per date."""
     return profiling.daily_volume_summary(profiling.rows_per_day(_history(spark, source_dir)))
 
 
 def status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per (CANCELLED, DIVERTED), for all rows and for rows with a blank tail."""
     return profiling.status_breakdown(_history(spark, source_dir))
 
 
 def missing_times_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per status pair: rows lacking a departure time, arrival time or elapsed time."""
     return profiling.missing_times_by_status(_history(spark, source_dir))
 
 
 def duplicate_business_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business keys (NULL tail read as 'UNKNOWN') held by two or more raw rows."""
     return profiling.duplicate_business_keys(_history(spark, source_dir))
 
 
 def duplicate_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw row behind a repeated business key, without lineage."""
     return profiling.duplicate_key_rows(_history(spark, source_dir))
 
 
 def duplicate_rows_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 50 duplicate rows in key-then-column order: a repeatable review sample."""
     return profiling.duplicate_rows_sample(profiling.duplicate_key_rows(_history(spark, source_dir)), SAMPLE_ROWS)
 
 
 def duplicate_kind_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact copies against conflicting records among repeated business keys."""
     return profiling.duplicate_kind_counts(profiling.duplicate_key_rows(_history(spark, source_dir)))
 
 
@@ -269,10 +277,12 @@ def unknown_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_daily_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per date: exact rows and an estimate (within 5%) of distinct business keys."""
     return profiling.approx_daily_key_profile(_history(spark, source_dir))
 
 
 def source_profile_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row profile of the extract: daily volume, blank tails, duplicate keys and rows."""
     return profiling.source_profile_summary(_history(spark, source_dir))
 
 
@@ -280,46 +290,57 @@ def source_profile_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flight_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every operated flight as [START, END) minutes on its own date's clock."""
     return intervals.flight_intervals(_silver(spark, source_dir))
 
 
 def interval_day_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each operated flight cut at midnight into the minutes flown on each charged date."""
     return intervals.interval_day_pieces(intervals.flight_intervals(_silver(spark, source_dir)))
 
 
 def airline_day_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes each aircraft flew for each airline on each date within Silver's bounds."""
     return intervals.airline_day_minutes(_silver(spark, source_dir), _silver_bounds(spark, source_dir))
 
 
 def aircraft_night_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes each aircraft flew in the 23:00-07:00 night starting on each date."""
     return intervals.aircraft_night_minutes(_silver(spark, source_dir))
 
 
 def aircraft_day_ground_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ground time of every aircraft-day, overall and at night, with its credited airline."""
     return intervals.aircraft_day_ground_time(_silver(spark, source_dir), _silver_bounds(spark, source_dir))
 
 
 def ground_time_anomaly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of shared, tied, over-24-hour, night-overflow and orphan aircraft-days."""
     return intervals.ground_time_anomaly_counts(_silver(spark, source_dir), _silver_bounds(spark, source_dir))
 
 
 def overlapping_aircraft_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aircraft-days whose recorded flights add up to more than 24 hours."""
     return intervals.overlapping_aircraft_days(_silver(spark, source_dir), _silver_bounds(spark, source_dir))
 
 
 def multi_airline_aircraft_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aircraft-days flown for two or more airlines, with the airline credited."""
     return intervals.multi_airline_aircraft_days(_silver(spark, source_dir), _silver_bounds(spark, source_dir))
 
 
 def orphan_night_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Night flying dropped because the aircraft has no aircraft-day on that date."""
     return intervals.orphan_night_minutes(_silver(spark, source_dir), _silver_bounds(spark, source_dir))
 
 
 def clipped_flight_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights reaching outside the three charged days, with the minutes never counted."""
     return intervals.clipped_flight_minutes(intervals.flight_intervals(_silver(spark, source_dir)))
 
 
 def unknown_tail_operated_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Operated flights filed under the filled tail 'UNKNOWN' (one lumped aircraft)."""
     return intervals.unknown_tail_flights(intervals.flight_intervals(_silver(spark, source_dir)))
 
 
