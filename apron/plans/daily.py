@@ -19,7 +19,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apron.operators.intervals import ground_time
@@ -102,11 +102,10 @@ def land_feed(spark: SparkSession, layout: Layout, feeds: DataFrame, run_date: d
     missing = missing_columns(rows.columns, REQUIRED_FLIGHT_COLUMNS)
     if missing:
         raise CheckFailed(f"Missing required columns: {missing}")
-    observed = Observation(f"land-{run_date}")
-    overwrite_partitions(rows.observe(observed, F.count(F.lit(1)).alias("rows")), layout.bronze_feeds, RUN_DATE)
-    if int(observed.get["rows"]) == 0:
-        return rows.drop(RUN_DATE)
+    overwrite_partitions(rows, layout.bronze_feeds, RUN_DATE)
     partition = f"{layout.bronze_feeds}/{RUN_DATE}={run_date.isoformat()}"
+    if not path_exists(spark, partition):
+        return rows.drop(RUN_DATE)
     landed = spark.read.option("basePath", layout.bronze_feeds).parquet(partition)
     return landed.select(*[c for c in rows.columns if c != RUN_DATE])
 

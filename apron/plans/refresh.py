@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apron.operators.intervals import ground_time
@@ -67,13 +67,18 @@ def land_bronze(
     """Land one delivered file in Bronze and return its row count.
 
     ``required`` columns are checked on the schema before anything is written.
-    The count is observed while writing, so the file is scanned once.
+    The count is taken from the written Parquet footers, not a second scan
+    of the delivered file.
     """
     rows = bronze_rows(spark, delivery, load_time)
     require_columns(rows, required)
-    observed = Observation("bronze")
-    write_table(rows.observe(observed, F.count(F.lit(1)).alias("rows")), target)
-    return int(observed.get["rows"])
+    write_table(rows, target)
+    return written_rows(spark, target)
+
+
+def written_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a table just written; Parquet answers from its file footers."""
+    return int(read_table(spark, path).count())
 
 
 def master_flights(bronze: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -105,10 +110,9 @@ def load_silver(spark: SparkSession, layout: Layout) -> dict[str, int]:
     ranked = read_table(spark, staging)
     report = enforce_key_gate(survivors(ranked))
     write_table(survivors(ranked), layout.silver, partition_by=FLIGHT_DATE)
-    observed = Observation("rejects")
-    write_table(rejects(ranked).observe(observed, F.count(F.lit(1)).alias("rows")), layout.rejects)
+    write_table(rejects(ranked), layout.rejects)
     drop_staging(spark, staging)
-    return {"SILVER": int(report["ROWS"]), "REJECTED": int(observed.get["rows"])}
+    return {"SILVER": int(report["ROWS"]), "REJECTED": written_rows(spark, layout.rejects)}
 
 
 def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -127,16 +131,15 @@ def read_gold(spark: SparkSession, layout: Layout) -> DataFrame:
 def build_gold(spark: SparkSession, layout: Layout, export: bool = True) -> int:
     """Silver to Gold, partitioned by date, plus the ordered CSV export."""
     gold = ground_time(read_silver(spark, layout))
-    observed = Observation("gold")
     write_table(
-        gold.observe(observed, F.count(F.lit(1)).alias("rows")),
+        gold,
         layout.gold,
         partition_by=FLIGHT_DATE,
         rebalance=True,
     )
     if export:
         export_csv(read_gold(spark, layout), layout.gold_csv, GOLD_ORDER)
-    return int(observed.get["rows"])
+    return int(read_gold(spark, layout).count())
 
 
 def full_refresh(

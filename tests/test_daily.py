@@ -263,3 +263,31 @@ def test_missing_delivery_fails(spark, scratch_dir):
     layout = _layout(spark, "missing")
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         refresh.land_bronze(spark, refresh.Delivery(f"{scratch_dir}/nothing.csv", "csv"), layout.bronze_flights, LOAD_TIME)
+
+
+def test_clean_extract_writes_empty_rejects(spark, small, scratch_dir):
+    # A duplicate-free copy of the extract, made by keeping one row per key.
+    from apron.operators.prepare import fill_tail
+
+    raw = spark.read.parquet(f"{small}/flight_history.parquet")
+    keyed = raw.withColumn("_tail", fill_tail())
+    key = [c if c != "TAIL_NUMBER" else "_tail" for c in FLIGHT_KEY]
+    keyed.dropDuplicates(key).drop("_tail").write.parquet(f"{scratch_dir}/clean.parquet")
+    layout = _layout(spark, "clean-extract")
+    refresh.land_bronze(spark, refresh.Delivery(f"{scratch_dir}/clean.parquet"), layout.bronze_flights, LOAD_TIME)
+    counts = refresh.load_silver(spark, layout)
+    assert counts["REJECTED"] == 0
+    assert spark.read.parquet(layout.rejects).count() == 0
+
+
+def test_run_without_feed_fails_calendar_and_changes_nothing(spark, small):
+    layout = _layout(spark, "no-feed")
+    daily.initial_load(spark, layout, _history(small), LOAD_TIME)
+    before = _rows(refresh.read_silver(spark, layout))
+    feeds = _feeds(spark, small)
+    missed = [r.MISSED_DATE for r in quality.missed_run_days(daily.run_dates(feeds)).collect()]
+    assert missed
+    record = daily.daily_update_run(spark, layout, feeds, missed[0])
+    assert record.failed_checks == ["CALENDAR"] and record.feed_rows == 0
+    assert _rows(refresh.read_silver(spark, layout)) == before
+    assert daily.read_run_log(spark, layout).count() == 1
