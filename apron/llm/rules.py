@@ -24,7 +24,7 @@ RULES = {
     "few_words": "n_words < 20",
     "repeated_words": "100 * n_repeat_words > 30 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "n_lines > 2 and 100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "n_lines > 2 and 100 * n_dup_lines > 60 * n_lines",
     "capitals": "100 * n_upper > 50 * word_chars",
     "word_length": "n_words > 0 and (word_chars < 2 * n_words or word_chars > 15 * n_words)",
 }

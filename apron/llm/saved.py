@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from apron.plans.layout import shared_root
+
 
 def saved(df: DataFrame) -> DataFrame:
-    """The same rows, computed once and kept in the shared checkpoint folder.
+    """The same rows, computed once and written as a table in the cluster's shared folder.
 
-    Lost executors lose nothing, and values such as row numbers stay as they are. The folder
-    is the session's `spark.checkpoint.dir`; only if that is unset, one beside the warehouse.
+    Lost executors lose nothing, values such as row numbers stay as they are, and later joins
+    are planned by the table's real size. Tables stay until the owner of the folder
+    (`spark.checkpoint.dir`) empties it, as results may still read them.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        spark.sparkContext.setCheckpointDir(folder or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
-    return df.checkpoint()
+    path = f"{shared_root(df.sparkSession)}/apron/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
