@@ -65,6 +65,8 @@ def _index(texts: pa.Array) -> list:
 
     A set is cut for its own level, and for the level below if a set there can link with it.
     Sets linked at a level with sizes below `bound` differ in at most (bound - 1) / 9 shingles.
+    Empty blocks would list sets that have nothing in common. So there are two more blocks for
+    each empty one that a set may leave out, and linked sets still agree on one that both list.
     """
     shingle, text = _shingles(texts)
     sizes = np.bincount(text, minlength=len(texts))
@@ -77,15 +79,21 @@ def _index(texts: pa.Array) -> list:
         if below:
             used &= PERCENT * sizes <= 100 * (bound - 1)
         blocks = (bound - 1) * (100 - PERCENT) // PERCENT + 1
-        blocks[~used] = 0
+        spare = np.where(blocks < 8, 0, 1 + blocks // 40)
+        blocks = np.where(used, blocks + 2 * spare, 0)
         begin = np.cumsum(blocks) - blocks
         inside = used[text]
         owner, member = text[inside], shingle[inside]
+        place = begin[owner] + ((member >> np.uint64(32)) % blocks[owner].astype(np.uint64)).astype(np.int64)
         sums = np.zeros(blocks.sum(), np.uint64)
-        np.add.at(sums, begin[owner] + ((member >> np.uint64(32)) % blocks[owner].astype(np.uint64)).astype(np.int64), W.mix(member))
+        np.add.at(sums, place, W.mix(member))
         of = np.repeat(np.arange(len(texts)), blocks)
+        empty = np.bincount(place, minlength=len(sums)) == 0
+        earlier = np.concatenate([[0], np.cumsum(empty)])
+        listed = ~empty | (earlier[:-1] - earlier[begin][of] >= spare[of])
         number = np.arange(len(sums)) - begin[of]
-        found.append((of, W.mix(sums + W.mix(((bound[of] << 32) + number).astype(np.uint64)))))
+        hashes = W.mix(sums + W.mix(((bound[of] << 32) + number).astype(np.uint64)))
+        found.append((of[listed], hashes[listed]))
     of, block = (np.concatenate(x) for x in zip(*found))
     block = block[np.argsort(of, kind="stable")]
     offsets = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(texts)))])
@@ -127,8 +135,10 @@ def _linked(size: str, other: str, different: Column) -> Column:
 
 def _first_answers(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Compare every set of an index list with the list's leader: the set most often listed with others."""
-    lists = rows.groupBy("block").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n")).where("least <> most")
-    listed = saved(rows.join(lists.select("block", "n"), "block"))
+    lists = rows.groupBy("block").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n"))
+    # A table of its own, so that Spark can split the join where one list holds many sets.
+    lists = saved(lists.where("least <> most").select("block", "n"))
+    listed = saved(rows.join(lists, "block"))
     weight = listed.groupBy("id").agg(F.sum("n").alias("weight"))
     best = F.max_by("id", F.struct("weight", -F.col("id"))).alias("leader")
     leaders = listed.join(weight, "id").groupBy("block").agg(best)
