@@ -92,6 +92,15 @@ class RunRecord:
 # ---------------------------------------------------------------- landing
 
 
+def replace_partition(rows: DataFrame, path: str, partition_by: str, value: dt.date) -> None:
+    """Replace one date's partition of ``path`` by ``rows``, also when there are none."""
+    overwrite_partitions(rows, path, partition_by)
+    partition = f"{path}/{partition_by}={value.isoformat()}"
+    # A dynamic overwrite without rows leaves the old partition in place.
+    if path_exists(rows.sparkSession, partition) and not rows.take(1):
+        clear_partition(rows.sparkSession, path, partition_by, value.isoformat(), rows.schema)
+
+
 def land_feed(spark: SparkSession, layout: Layout, feeds: DataFrame, run_date: dt.date) -> DataFrame:
     """Land the run's feed rows in Bronze (replacing an earlier landing) and read them back.
 
@@ -102,7 +111,7 @@ def land_feed(spark: SparkSession, layout: Layout, feeds: DataFrame, run_date: d
     missing = missing_columns(rows.columns, REQUIRED_FLIGHT_COLUMNS)
     if missing:
         raise CheckFailed(f"Missing required columns: {missing}")
-    overwrite_partitions(rows, layout.bronze_feeds, RUN_DATE)
+    replace_partition(rows, layout.bronze_feeds, RUN_DATE, run_date)
     partition = f"{layout.bronze_feeds}/{RUN_DATE}={run_date.isoformat()}"
     if not path_exists(spark, partition):
         return rows.drop(RUN_DATE)
@@ -180,16 +189,6 @@ def silver_bounds(spark: SparkSession, layout: Layout) -> tuple[dt.date, dt.date
     return row["lo"], row["hi"]
 
 
-def merged_bounds(
-    old_bounds: tuple[dt.date, dt.date] | None, feed_dates: Sequence[dt.date]
-) -> tuple[dt.date, dt.date]:
-    """Silver's bounds after a merge: a merge only adds the feed's dates."""
-    lo, hi = min(feed_dates), max(feed_dates)
-    if old_bounds is None:
-        return lo, hi
-    return min(old_bounds[0], lo), max(old_bounds[1], hi)
-
-
 def publish_merge(
     spark: SparkSession, layout: Layout, kept: DataFrame, feed_dates: Sequence[dt.date], tag: str
 ) -> None:
@@ -317,7 +316,7 @@ def stage_ranked_feed(spark: SparkSession, layout: Layout, landed: DataFrame, ta
 
 def quarantine_feed_rejects(layout: Layout, ranked: DataFrame, run_date: dt.date) -> None:
     """Write the run's deduplication losers under its ``RUN_DATE``."""
-    overwrite_partitions(rejects(ranked).withColumn(RUN_DATE, F.lit(run_date)), layout.feed_rejects, RUN_DATE)
+    replace_partition(rejects(ranked).withColumn(RUN_DATE, F.lit(run_date)), layout.feed_rejects, RUN_DATE, run_date)
 
 
 def merge_feed(
@@ -388,7 +387,7 @@ def daily_update_run(
         old_bounds = pre_merge_bounds(spark, layout, run_date)
         quarantine_feed_rejects(layout, ranked, run_date)
         publish_merge(spark, layout, survivors(ranked), record.feed_dates, run_date.isoformat())
-        new_bounds = merged_bounds(old_bounds, record.feed_dates)
+        new_bounds = silver_bounds(spark, layout)
         refresh_gold_window(
             spark, layout, record.first_day, record.last_day, old_bounds, new_bounds, run_date.isoformat()
         )

@@ -101,17 +101,20 @@ def load_silver(spark: SparkSession, layout: Layout) -> dict[str, int]:
     the Silver write and the rejects write read them back instead of ranking
     (and shuffling) three times, and an executor loss after staging costs no
     recomputation. The gate runs on the staged survivors before either table
-    is written. Rejects are written on every run, even when empty.
+    is written. Rejects are written on every run, even when empty, and before
+    Silver, whose presence marks the load as done.
     """
     bronze = read_table(spark, layout.bronze_flights)
     require_columns(bronze, REQUIRED_FLIGHT_COLUMNS)
     staging = layout.staging("silver")
-    write_table(master_flights(bronze), staging)
-    ranked = read_table(spark, staging)
-    report = enforce_key_gate(survivors(ranked))
-    write_table(survivors(ranked), layout.silver, partition_by=FLIGHT_DATE)
-    write_table(rejects(ranked), layout.rejects)
-    drop_staging(spark, staging)
+    try:
+        write_table(master_flights(bronze), staging)
+        ranked = read_table(spark, staging)
+        report = enforce_key_gate(survivors(ranked))
+        write_table(rejects(ranked), layout.rejects)
+        write_table(survivors(ranked), layout.silver, partition_by=FLIGHT_DATE)
+    finally:
+        drop_staging(spark, staging)
     return {"SILVER": int(report["ROWS"]), "REJECTED": written_rows(spark, layout.rejects)}
 
 
@@ -171,7 +174,7 @@ def layer_row_counts(spark: SparkSession, layout: Layout) -> DataFrame:
         ("SILVER", silver),
         ("REJECTED", read_table(spark, layout.rejects)),
         ("USED", used),
-        ("GOLD", read_table(spark, layout.gold)),
+        ("GOLD", read_gold(spark, layout)),
     ]
     counts = [
         df.agg(F.count(F.lit(1)).cast("bigint").alias("ROWS")).select(F.lit(name).alias("LAYER"), "ROWS")

@@ -89,6 +89,7 @@ def test_silver_gate_failure_writes_nothing(spark, scratch_dir, small):
         refresh.load_silver(spark, layout)
     assert not os.path.exists(layout.silver)
     assert not os.path.exists(layout.rejects)
+    assert not [f for _, _, files in os.walk(os.path.dirname(layout.staging("any"))) for f in files]
 
 
 def test_missing_column_fails_before_landing(spark, scratch_dir, small):
@@ -291,3 +292,32 @@ def test_run_without_feed_fails_calendar_and_changes_nothing(spark, small):
     assert record.failed_checks == ["CALENDAR"] and record.feed_rows == 0
     assert _rows(refresh.read_silver(spark, layout)) == before
     assert daily.read_run_log(spark, layout).count() == 1
+
+
+def test_rerun_of_an_older_run_keeps_later_gold_dates(spark, small):
+    layout = _layout(spark, "older")
+    feeds = _feeds(spark, small)
+    daily.initial_load(spark, layout, _history(small), LOAD_TIME)
+    band = quality.volume_band(spark.read.parquet(layout.silver), 0.1, 3.0)
+    for day in (29, 30, 29):
+        daily.daily_update_run(spark, layout, feeds, dt.date(2025, 3, day), band)
+    assert _rows(refresh.read_gold(spark, layout)) == _rows(ground_time(refresh.read_silver(spark, layout)))
+
+
+def test_landing_a_withdrawn_feed_leaves_no_rows(spark, small):
+    layout = _layout(spark, "withdrawn")
+    feeds = _feeds(spark, small)
+    run_date = dt.date(2025, 3, 29)
+    assert daily.land_feed(spark, layout, feeds, run_date).count() > 0
+    assert daily.land_feed(spark, layout, feeds.where("false"), run_date).count() == 0
+
+
+def test_layer_counts_of_an_extract_without_operated_flights(spark, scratch_dir, small):
+    history = spark.read.parquet(f"{small}/flight_history.parquet").where("ELAPSED_TIME is null")
+    history.write.parquet(f"{scratch_dir}/flight_history.parquet")
+    layout = _layout(spark, "cancelled")
+    refresh.land_bronze(spark, _history(scratch_dir), layout.bronze_flights, LOAD_TIME)
+    refresh.load_silver(spark, layout)
+    refresh.build_gold(spark, layout)
+    counts = {r.LAYER: r.ROWS for r in refresh.layer_row_counts(spark, layout).collect()}
+    assert counts["SILVER"] > 0 and counts["USED"] == counts["GOLD"] == 0
