@@ -7,33 +7,103 @@ context sums to one exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from apron.llm import words as W
-from apron.llm.decontaminate import _listed
 from apron.llm.saved import saved
 
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
+#: Tokens of the texts whose pairs are looked up together; a longer single text is a block of its own.
+BLOCK_TOKENS = 1 << 22
+#: Pairs in one row of a block's list.
+_LISTED = 1 << 16
 #: The end of a text as a token, and the context of its first token.
 _END, _START = np.uint64(1), np.uint64(2)
 
 
-def _tokens(texts: pa.Array) -> list:
-    """Hashes of every token and of the one before it, per text; a text ends in one end token."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the token before each token and of the token, and tokens per text; a text ends in one end token."""
     data, offsets = W.buffer(texts)
     data = W.lower(data)
     starts, ends, owner = W.spans(data, offsets, W.NOT_SPACE)
-    last = np.cumsum(np.bincount(owner, minlength=len(texts)) + 1) - 1
+    sizes = np.bincount(owner, minlength=len(texts)) + 1
     word = np.full(len(owner) + len(texts), _END, np.uint64)
     word[np.arange(len(owner)) + owner] = W.word_hashes(data, starts, ends)
-    before = np.concatenate([[_START], word[:-1]])
-    before[last[:-1] + 1] = _START
-    text = np.concatenate([owner, np.arange(len(texts))])
-    return [_listed(np.sort(text, kind="stable"), len(texts), {"word": word.view(np.int64), "before": before.view(np.int64)})]
+    before = np.concatenate([np.array([_START]), word[:-1]])
+    before[np.cumsum(sizes)[:-1]] = _START
+    return before, word, sizes
+
+
+def _pack(places: np.ndarray) -> bytes:
+    """Sorted int32 values byte by byte: all lowest bytes first. The higher bytes are long runs, which compress."""
+    return np.ascontiguousarray(places.view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.int32)[:, 0]
+
+
+def _block(block: int, parts: list[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """One row per text with the places of its pairs, then the block's distinct pairs in lists."""
+    rows = pa.Table.from_batches([p[0] for p in parts])
+    before, word, sizes = (np.concatenate([p[i] for p in parts]) for i in (1, 2, 3))
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    _, first, place = np.unique(W.mix(before) + word, return_index=True, return_inverse=True)
+    n = np.bincount(place, ~rows["held_out"].to_numpy()[text], len(first)).astype(np.int64)
+    place = (np.sort(text << 32 | place) & 0xFFFFFFFF).astype(np.int32)
+    ends = np.cumsum(sizes)
+    places = pa.array([_pack(place[a:b]) for a, b in zip(ends - sizes, ends)], pa.binary())
+    pair = pa.struct([("before", pa.int64()), ("word", pa.int64()), ("n", pa.int64())])
+    own = [pa.concat_arrays(c.chunks) for c in rows.columns]
+    empty = [pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.list_(pair))]
+    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sizes), block)), *own, places, *empty], names=names)
+    for at in range(0, len(first), _LISTED):
+        some = first[at : at + _LISTED]
+        columns = [before[some].view(np.int64), word[some].view(np.int64), n[at : at + _LISTED]]
+        pairs = pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(pair))
+        listed = pa.ListArray.from_arrays(pa.array([0, len(some)], pa.int32()), pairs)
+        blank = [pa.nulls(1, c.type) for c in [*own, places]]
+        yield pa.RecordBatch.from_arrays([pa.array([block]), *blank, pa.array([at], pa.int32()), listed], names=names)
+
+
+def token_blocks(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts of `docs` (id, held_out, text) and their distinct word pairs, by blocks of BLOCK_TOKENS tokens.
+
+    Texts are (block, id, held_out, places), pairs are (block, at, before, word, n), where n counts
+    the pair in texts that are not held out. A text's places point at the pairs of its block, so a
+    pair is looked up once per block, however often its texts repeat it.
+    """
+    added = "places binary, first int, pairs array<struct<before: long, word: long, n: long>>"
+    kept = [T.StructField(f.name, f.dataType) for f in docs.select("id", "held_out").schema]
+    schema = T.StructType([T.StructField("block", T.LongType()), *kept, *T._parse_datatype_string(added).fields])
+    names = schema.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, parts, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            for part in W.split_batch(batch):
+                found = _tokens(pc.fill_null(part.column(2), ""))
+                parts.append((part.select(["id", "held_out"]), *found))
+                size += len(found[0])
+                if size >= BLOCK_TOKENS:
+                    yield from _block(block, parts, names)
+                    block, parts, size = block + 1, [], 0
+        if parts:
+            yield from _block(block, parts, names)
+
+    blocks = saved(docs.select("id", "held_out", "text").mapInArrow(run, schema))
+    texts = blocks.where("pairs is null").select("block", "id", "held_out", "places")
+    pairs = blocks.where("pairs is not null").select("block", "first", F.posexplode("pairs"))
+    return texts, pairs.select("block", (F.col("first") + F.col("pos")).alias("at"), "col.*")
 
 
 def _discounts(counted: DataFrame) -> dict[int, float]:
@@ -67,9 +137,10 @@ class KatzModel:
     the corpus and are only ever joined. `unknown` is the probability of any word not seen.
     """
 
-    def __init__(self, tokens: DataFrame):
-        """Learn from rows of (before, word)."""
-        counted = saved(tokens.groupBy("word").agg(F.count("*").alias("n")))
+    def __init__(self, pairs: DataFrame):
+        """Learn from rows of (before, word, n); counts of the same pair add up."""
+        pairs = saved(pairs.where("n > 0").groupBy("before", "word").agg(F.sum("n").alias("n")))
+        counted = saved(pairs.groupBy("word").agg(F.sum("n").alias("n")))
         total = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
         self.n_tokens, self.n_words = total["n"], total["v"]
         p = _kept(_discounts(counted)) / max(1, self.n_tokens)
@@ -80,7 +151,6 @@ class KatzModel:
             self.unknown = 0.5 / (self.n_tokens + 0.5)
             self.words = self.words.withColumn("p", F.col("p") * (1 - self.unknown))
 
-        pairs = saved(tokens.groupBy("before", "word").agg(F.count("*").alias("n")))
         pairs = pairs.withColumn("kept", _kept(_discounts(pairs)))
         contexts = saved(
             pairs.join(self.words.select("word", F.col("p").alias("lower")), "word")
@@ -95,10 +165,10 @@ class KatzModel:
         free = 1 - F.col("kept") / F.greatest("total", F.col("kept") + 0.5)
         self.contexts = saved(contexts.select("before", (free / (1 - F.col("lower"))).alias("backoff")))
 
-    def log10(self, tokens: DataFrame) -> DataFrame:
-        """`tokens` with `n` (the word's training count or null) and `log10`, its log probability after `before`."""
+    def log10(self, pairs: DataFrame) -> DataFrame:
+        """`pairs` with `n` (the word's training count or null) and `log10`, its log probability after `before`."""
         return (
-            tokens.join(self.pairs.withColumnRenamed("p", "seen"), ["before", "word"], "left")
+            pairs.join(self.pairs.withColumnRenamed("p", "seen"), ["before", "word"], "left")
             .join(self.words, "word", "left")
             .join(self.contexts, "before", "left")
             .withColumn(
@@ -109,36 +179,42 @@ class KatzModel:
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Score every whole text under a model of the texts that are not held out.
+    """Score every whole text under a model of the texts that are not held out, one row per input row.
 
     (`key`, held_out, n_tokens, n_known, train_tokens, base_score, score). Tokens are lower-cased
     words without ASCII white space and one end; null texts count as empty. `base_score` is an
-    add-0.1 word model's, `score` the Katz model's log10 probability. Rows that repeat both key
-    and text are scored once; null keys are kept.
+    add-0.1 word model's, `score` the Katz model's log10 probability. Repeated rows and null keys
+    keep their own rows.
     """
-    named = docs.select(
-        F.col(f"`{key}`").alias("id"),
-        F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.crc32(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")).alias("digest"),
-        F.col(f"`{text}`").alias("text"),
-    )
-    rows = ["id", "held_out", "digest"]
-    tokens = W.map_texts(named, _tokens, "tokens array<struct<word: long, before: long>>", rows).select(*rows, F.inline("tokens"))
-    model = KatzModel(tokens.where("not held_out").select("before", "word"))
-    base = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / (model.n_tokens + 0.1 * (model.n_words + 1)))
-    return (
-        model.log10(tokens.groupBy(*rows, "before", "word").agg(F.count("*").alias("times")))
-        .groupBy(*rows)
-        .agg(
-            F.sum("times").alias("n_tokens"),
-            F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-            F.sum(F.col("times") * base).alias("base_score"),
-            F.sum(F.col("times") * F.col("log10")).alias("score"),
+    texts, pairs = token_blocks(
+        docs.select(
+            F.col(f"`{key}`").alias("id"),
+            F.coalesce(held_out, F.lit(False)).alias("held_out"),
+            F.col(f"`{text}`").cast("string").alias("text"),
         )
-        .drop("digest")
-        .withColumnRenamed("id", key)
     )
+    model = KatzModel(pairs)
+    total, floor = model.n_tokens, model.n_tokens + 0.1 * (model.n_words + 1)
+    scored = model.log10(pairs.drop("n")).select(F.col("block").alias("of"), "at", F.coalesce("n", F.lit(0)).alias("n"), "log10")
+
+    def add_up(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+        at, n = pairs["at"].to_numpy(), pairs["n"].to_numpy()
+        values = np.zeros((len(at), 3))
+        values[at] = np.stack([n > 0, np.log10((n + 0.1) / floor), pairs["log10"].to_numpy()], 1)
+        sizes, sums = [], []
+        for packed in texts["places"]:
+            places = _unpack(packed.as_py())
+            sizes.append(len(places))
+            sums.append(values[places].sum(0))
+        known, base, score = np.array(sums).T
+        columns = [pa.array(sizes, pa.int64()), known.astype(np.int64), np.full(len(sizes), total), base, score]
+        return pa.Table.from_arrays([texts["id"], texts["held_out"], *map(pa.array, columns)], names=names)
+
+    added = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    schema = T.StructType([*texts.select("id", "held_out").schema.fields, *T._parse_datatype_string(added).fields])
+    names = schema.names
+    summed = texts.groupBy("block").cogroup(scored.groupBy("of")).applyInArrow(add_up, schema)
+    return summed.withColumnRenamed("id", key)
 
 
 def document_language_scores(spark: SparkSession, source_dir: str) -> DataFrame:

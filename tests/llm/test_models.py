@@ -53,8 +53,8 @@ def test_katz_contexts_sum_to_one(spark):
         [(i, " ".join(words[i * 50 : i * 50 + 50])) for i in range(30)] + [(40, None), (41, ""), (42, "new w1 W2 new"), (None, "w1")],
         "doc_id long, text string",
     )
-    tokens = language_model.W.map_texts(docs, language_model._tokens, "t array<struct<word: long, before: long>>", []).select(F.inline("t"))
-    model = language_model.KatzModel(tokens)
+    _, pairs = language_model.token_blocks(docs.select(F.lit(1).alias("id"), F.lit(False).alias("held_out"), "text"))
+    model = language_model.KatzModel(pairs)
     known = [r.word for r in model.words.collect()]
     before = [r.before for r in model.contexts.collect()]
     grid = spark.createDataFrame([(b, w) for b in before for w in [*known, 12345]], "before long, word long")
@@ -78,6 +78,19 @@ def test_base_scores_equal_plain_counts(spark):
         assert row.score < 0
 
 
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefgh", k=draw.randrange(400))) for _ in range(60)]
+    docs = spark.createDataFrame([(i % 50, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    held_out = F.col("doc_id") % 5 == 0
+    whole = sorted(map(tuple, language_model.score_texts(docs, held_out).collect()))
+    monkeypatch.setattr(language_model.W, "BLOCK_BYTES", 500)
+    split = sorted(map(tuple, language_model.score_texts(docs.repartition(7), held_out).collect()))
+    assert len(whole) == 60
+    for a, b in zip(whole, split):
+        assert a == pytest.approx(b)
+
+
 def test_audit_finds_exactly_the_damage(spark):
     # Made-up pages; the copy is damaged on purpose.
     rows = [(f"f{i % 3}", i, f"body {i} " * (1 + i % 500)) for i in range(900)] + [(None, 7, None)]
