@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from apron.defaults import HISTORY_LOAD_TIME, MAX_GROWTH, SAMPLE_ROWS, delivered_name
 from apron.operators import intervals, profiling, quality
-from apron.operators.mastering import add_dedup_rank, deduplicate, rejects, upsert
+from apron.operators.mastering import deduplicate, rejects, upsert
 from apron.operators.prepare import clock_minutes as clock_minutes_of
 from apron.operators.prepare import prepare_flights as prepare
 from apron.plans import daily, refresh
@@ -206,7 +206,8 @@ def required_columns_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedup_ranked_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every prepared Bronze row with its rank inside its business key."""
-    return refresh.master_flights(_bronze_history(spark, source_dir))
+    staging = fresh_layout(spark, "ranked").staging("flights")
+    return refresh.master_flights(spark, _bronze_history(spark, source_dir), staging)
 
 
 def key_gate_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -365,8 +366,9 @@ def feed_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_duplicate_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed rows losing deduplication inside their own run."""
-    ranked = add_dedup_rank(_prepared_runs(spark, source_dir), scope=(RUN_DATE,))
-    quarantined = rejects(ranked)
+    staging = fresh_layout(spark, "quarantine").staging("feeds")
+    landed = land_feed_rows(_feeds(spark, source_dir))
+    quarantined = rejects(refresh.master_flights(spark, landed, staging, scope=(RUN_DATE,)))
     return quarantined.select(*[c for c in quarantined.columns if c != RUN_DATE], RUN_DATE)
 
 

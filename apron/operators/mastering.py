@@ -22,6 +22,8 @@ from apron.schema import DUPLICATE_REASON, FLIGHT_KEY, INGESTED_AT, REJECT_REASO
 
 # Leading columns of the survivor order; the rest of the row breaks ties.
 _LEADING_ORDER = (INGESTED_AT, "CANCELLED", "ORIGIN_AIRPORT")
+# Number of a sorted row: its slice in the upper bits, its place there in the lower 33.
+_ROW = "_ROW"
 
 
 def survivor_order(columns: Sequence[str], key: Sequence[str] = FLIGHT_KEY) -> list[Column]:
@@ -54,77 +56,42 @@ def _null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str], pre
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in columns])
 
 
-def hot_keys(df: DataFrame, group: Sequence[str], hot_key_rows: int, seed: int = 17) -> DataFrame:
-    """Keys likely to hold more than ``hot_key_rows`` rows, found on a sample.
+def number_rows(df: DataFrame, key: Sequence[str] = FLIGHT_KEY, scope: Sequence[str] = ()) -> DataFrame:
+    """Sort rows by key and survivor order across all tasks and number them in ``_ROW``.
 
-    The sample keeps about 200 rows of a key at the threshold, so a hot key is
-    all but certain to be found, and the result is bounded: at most
-    ``2 * rows / hot_key_rows`` keys. Only key columns are read. A key the
-    sample misses is still ranked exactly, just in one task.
+    One key may span several tasks, so no key is too large for one. Write the result
+    before using it: only written rows keep their numbers. ``rank_numbered`` ranks them.
     """
-    fraction = min(1.0, 200.0 / hot_key_rows)
+    order = [F.col(c).asc_nulls_first() for c in (*scope, *key)] + survivor_order(df.columns, key)
     return (
-        df.select(*group)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .groupBy(*group)
-        .count()
-        .where(F.col("count") >= hot_key_rows * fraction / 2)
-        .select(*group)
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn(_ROW, F.monotonically_increasing_id())
     )
 
 
-def add_dedup_rank_split(
-    df: DataFrame,
-    key: Sequence[str] = FLIGHT_KEY,
-    scope: Sequence[str] = (),
-    hot_key_rows: int = 1_000_000,
-) -> DataFrame:
-    """``add_dedup_rank`` that spreads keys holding more than ``hot_key_rows`` rows.
-
-    Runs one small job first: ``hot_keys`` on a sample. Without hot keys the
-    rows are range-partitioned on the key and ranked by one window that reuses
-    that exchange. Otherwise ordinary keys take that path, and rows of hot
-    keys are range-partitioned on the key *and* the survivor order, so one key
-    spans several tasks in order; each task numbers its slice of the key, and a
-    per-(key, slice) count table - hot keys times slices, so bounded - gives
-    every slice its offset. Ranks equal the plain window's (exact copies are
-    interchangeable).
+def rank_numbered(rows: DataFrame, key: Sequence[str] = FLIGHT_KEY, scope: Sequence[str] = ()) -> DataFrame:
+    """``add_dedup_rank`` over written rows of ``number_rows``, without moving ordinary rows.
+
+    A key's rows stand next to each other in each slice (the rows one task sorted). The
+    rank is the distance from the key's first row there, plus its rows in earlier
+    slices. Only the key columns are aggregated; keys that occur once need no entry.
     """
     group = [*scope, *key]
-    order = survivor_order(df.columns, key)
-    found = hot_keys(df, group, hot_key_rows).collect()
-    if not found:
-        return add_dedup_rank(df.repartitionByRange(*group), key, scope)
-    hot = df.sparkSession.createDataFrame(found, df.select(*group).schema).select(
-        *(F.col(c).alias(f"_hot_{c}") for c in group), F.lit(True).alias("_hot")
-    )
-    flagged = df.join(F.broadcast(hot), _null_safe_on(df, hot, group, "_hot_"), "left").select(
-        *df.columns, F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot")
-    )
-    cold = add_dedup_rank(
-        flagged.where(~F.col("_hot")).drop("_hot").repartitionByRange(*group), key, scope
-    )
-    sliced = (
-        flagged.where(F.col("_hot"))
-        .drop("_hot")
-        .repartitionByRange(*(F.col(c).asc_nulls_first() for c in group), *order)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order))
-    )
-    slice_sizes = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_sizes.select(
-        *(F.col(c).alias(f"_off_{c}") for c in group),
-        F.col("_slice").alias("_off_slice"),
-        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    on = _null_safe_on(local, offsets, group, "_off_") & (local["_slice"] == offsets["_off_slice"])
-    hot_ranked = local.join(F.broadcast(offsets), on, "inner").select(
-        *df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(ROW_RANK)
+    in_slice = F.shiftright(_ROW, 33)
+    runs = rows.groupBy(*group, in_slice.alias("_slice")).agg(F.min(_ROW).alias("_first"), F.count(F.lit(1)).alias("_size"))
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    repeated = (
+        runs.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+        .withColumn("_all", F.sum("_size").over(whole))
+        .where("_all > 1")
+        .select(*(F.col(c).alias(f"_key_{c}") for c in group), "_slice", "_first", "_before")
     )
-    return cold.unionByName(hot_ranked)
+    on = _null_safe_on(rows, repeated, group, "_key_") & (in_slice == F.col("_slice"))
+    rank = F.coalesce(F.col(_ROW) - F.col("_first") + F.col("_before") + 1, F.lit(1))
+    columns = [c for c in rows.columns if c != _ROW]
+    return rows.join(repeated, on, "left").select(*columns, rank.cast("int").alias(ROW_RANK))
 
 
 def deduplicate(

@@ -23,17 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apron.operators.intervals import ground_time
-from apron.operators.mastering import add_dedup_rank_split, rejects, survivors, upsert
-from apron.operators.prepare import prepare_flights
+from apron.operators.mastering import rejects, survivors, upsert
 from apron.operators.quality import CheckFailed, any_blank, missing_columns, volume_band
 from apron.plans.layout import Layout
 from apron.plans.refresh import (
     GOLD_COLUMNS,
-    HOT_KEY_ROWS,
     Delivery,
     build_gold,
     land_bronze,
     load_silver,
+    master_flights,
     read_gold,
     read_silver,
 )
@@ -310,8 +309,7 @@ def write_run_log(spark: SparkSession, layout: Layout, record: RunRecord, band:
 def stage_ranked_feed(spark: SparkSession, layout: Layout, landed: DataFrame, tag: str) -> tuple[DataFrame, str]:
     """Prepare and rank the landed feed once, staged as Parquet for its readers."""
     staging = layout.staging(f"feed-{tag}")
-    write_table(add_dedup_rank_split(prepare_flights(landed), hot_key_rows=HOT_KEY_ROWS), staging)
-    return read_table(spark, staging), staging
+    return master_flights(spark, landed, staging), staging
 
 
 def quarantine_feed_rejects(layout: Layout, ranked: DataFrame, run_date: dt.date) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apron.operators.intervals import ground_time
-from apron.operators.mastering import add_dedup_rank_split, rejects, survivors
+from apron.operators.mastering import number_rows, rank_numbered, rejects, survivors
 from apron.operators.prepare import prepare_flights
 from apron.operators.quality import enforce_key_gate, require_columns
 from apron.plans.layout import Layout
@@ -29,9 +29,6 @@ from apron.sources.files import (
     write_table,
 )
 
-# A business key with more rows than this is ranked across several tasks.
-HOT_KEY_ROWS = 1_000_000
-
 GOLD_DDL = "FLIGHT_DATE date, AIRLINE string, AVAILABILITY bigint, NIGHT_AVAILABILITY bigint"
 GOLD_COLUMNS = ["FLIGHT_DATE", "AIRLINE", "AVAILABILITY", "NIGHT_AVAILABILITY"]
 GOLD_ORDER = ["FLIGHT_DATE", "AIRLINE"]
@@ -81,24 +78,25 @@ def written_rows(spark: SparkSession, path: str) -> int:
     return int(read_table(spark, path).count())
 
 
-def master_flights(bronze: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Prepared Bronze flights ranked within their business key (``ROW_RANK``).
+def master_flights(
+    spark: SparkSession, flights: DataFrame, staging: str, scope: tuple[str, ...] = ()
+) -> DataFrame:
+    """Prepared flights ranked within their business key (``ROW_RANK``), staged at ``staging``.
 
-    The rows are range-partitioned on the key before ranking. The key starts
-    with the date, so the ranking window reuses that exchange (one shuffle in
-    all) and every task ends up holding a contiguous run of dates: written
-    partitioned by ``FLIGHT_DATE``, each task produces a file for one or two
-    dates instead of one per date, with no second shuffle. A key holding more
-    than ``hot_key_rows`` rows is ranked across several tasks instead of one.
+    The rows are sorted by key across all tasks in one shuffle and written; ranks
+    come from the written order. The key starts with the date, so every staged file
+    holds a contiguous run of dates and a later write partitioned by ``FLIGHT_DATE``
+    makes few files without another shuffle.
     """
-    return add_dedup_rank_split(prepare_flights(bronze), hot_key_rows=hot_key_rows)
+    write_table(number_rows(prepare_flights(flights), scope=scope), staging)
+    return rank_numbered(read_table(spark, staging), scope=scope)
 
 
 def load_silver(spark: SparkSession, layout: Layout) -> dict[str, int]:
     """Bronze flights to Silver (one row per key) and rejects (the rest).
 
-    The ranked rows are staged once as Parquet in the layout, so the key gate,
-    the Silver write and the rejects write read them back instead of ranking
+    The sorted rows are staged once as Parquet in the layout, so the key gate,
+    the Silver write and the rejects write read them back instead of sorting
     (and shuffling) three times, and an executor loss after staging costs no
     recomputation. The gate runs on the staged survivors before either table
     is written. Rejects are written on every run, even when empty, and before
@@ -108,8 +106,7 @@ def load_silver(spark: SparkSession, layout: Layout) -> dict[str, int]:
     require_columns(bronze, REQUIRED_FLIGHT_COLUMNS)
     staging = layout.staging("silver")
     try:
-        write_table(master_flights(bronze), staging)
-        ranked = read_table(spark, staging)
+        ranked = master_flights(spark, bronze, staging)
         report = enforce_key_gate(survivors(ranked))
         write_table(rejects(ranked), layout.rejects)
         write_table(survivors(ranked), layout.silver, partition_by=FLIGHT_DATE)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from apron.operators import quality
-from apron.operators.mastering import add_dedup_rank, deduplicate, rejects, survivors, upsert
+from apron.operators.mastering import add_dedup_rank, deduplicate, number_rows, rank_numbered, rejects, survivors, upsert
 from apron.operators.prepare import prepare_flights
 
 DDL = (
@@ -116,21 +116,33 @@ def test_missed_run_days(spark):
     assert got == [dt.date(2025, 3, 30), dt.date(2025, 3, 31), dt.date(2025, 4, 2)]
 
 
-def test_split_ranking_matches_window_on_hot_keys(spark):
-    # Key 1 holds most rows (hot); keys 2 and 3 are ordinary; rows differ by delay and origin.
+def _numbered(spark, df, folder):
+    number_rows(df).write.parquet(folder)
+    return rank_numbered(spark.read.parquet(folder))
+
+
+def test_ranks_of_sorted_rows_equal_the_window(spark, scratch_dir):
     rows = [row(flight=1, delay=i % 97, origin=None if i % 13 == 0 else f"O{i % 7}") for i in range(600)]
-    rows += [row(flight=2, delay=i) for i in range(3)] + [row(flight=3)]
+    rows += [row(flight=2, delay=i) for i in range(3)] + [row(flight=3), row(flight=None), row(flight=None, delay=1)]
     df = frame(spark, rows).repartition(5)
-    from apron.operators.mastering import add_dedup_rank_split
-
-    plain = add_dedup_rank(df)
-    split = add_dedup_rank_split(df, hot_key_rows=50)
-    key_order = ["FLIGHT_NUMBER", "ROW_RANK"]
-    assert split.count() == plain.count()
 
     def ranked(frame_):
-        return sorted(
-            (r.FLIGHT_NUMBER, r.ROW_RANK, r.DEPARTURE_DELAY, r.ORIGIN_AIRPORT) for r in frame_.orderBy(*key_order).collect()
-        )
-
-    assert ranked(split) == ranked(plain)
+        return sorted(map(str, frame_.select("FLIGHT_NUMBER", "ROW_RANK", "DEPARTURE_DELAY", "ORIGIN_AIRPORT").collect()))
+
+    assert ranked(_numbered(spark, df, f"{scratch_dir}/rows")) == ranked(add_dedup_rank(df))
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_one_key_with_many_rows_is_ranked_without_gaps(spark, scratch_dir, reuse):
+    one = frame(spark, [row()]).drop("DEPARTURE_DELAY")
+    df = one.crossJoin(spark.range(300_000, numPartitions=6).select(F.col("id").cast("int").alias("DEPARTURE_DELAY")))
+    before = spark.conf.get("spark.sql.exchange.reuse"), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = _numbered(spark, df, f"{scratch_dir}/rows")
+        assert ranked.where(F.col("ROW_RANK") == F.col("DEPARTURE_DELAY") + 1).count() == 300_000
+        assert spark.read.parquet(f"{scratch_dir}/rows").select(F.shiftright("_ROW", 33)).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before[0])
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before[1])

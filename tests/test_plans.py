@@ -44,14 +44,11 @@ def test_merge_target_read_is_partition_pruned(spark, layout):
     assert "FLIGHT_DATE" in partition_filters and "2025-03-20" in partition_filters
 
 
-def test_ranking_shuffles_once_for_ordinary_keys(spark, data_dir):
+def test_mastering_moves_whole_rows_once(spark, data_dir, scratch_dir):
     small = os.path.join(data_dir, "sf0.001")
     bronze = refresh.bronze_rows(spark, refresh.Delivery(f"{small}/flight_history.parquet"), LOAD_TIME)
-    from apron.operators.mastering import add_dedup_rank
-    from apron.operators.prepare import prepare_flights
-    from apron.schema import FLIGHT_KEY
-
-    ranked = add_dedup_rank(prepare_flights(bronze).repartitionByRange(*FLIGHT_KEY))
+    ranked = refresh.master_flights(spark, bronze, f"{scratch_dir}/ranked")
     ranked.collect()
     final = _plan(ranked).split("== Initial Plan ==")[0]
-    assert final.count("Exchange") == 1 and "rangepartitioning" in final
+    # The sort before staging moved the rows; ranking exchanges key columns only.
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
