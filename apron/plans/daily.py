@@ -8,9 +8,10 @@ run that passes is merged into Silver - only the feed's ``FLIGHT_DATE``
 partitions are rewritten - and Gold is recomputed for the dates the feed can
 affect. Every run, passed or failed, leaves one row in the run log.
 
-Every step writes through a staging folder and replaces whole partitions, so
-rerunning a run date after a stop at any point reaches the same Silver, Gold
-and log row; a replay resumes after the last logged run.
+Before a merge touches Silver, its complete result and the run's figures are
+saved. Whatever starts next finishes a merge that a stop cut short from there, so
+a stop at any point leads to the same Silver, Gold and log row; a replay resumes
+after the last logged run.
 """
 
 from __future__ import annotations
@@ -67,6 +68,9 @@ RUN_LOG_COLUMNS = [
     "FAILED_CHECKS",
 ]
 RUN_LOG_STORED_COLUMNS = [*RUN_LOG_COLUMNS, "VOLUME_LOW", "VOLUME_HIGH"]
+#: A merge's log row, Silver's bounds before it, its staging folder, and whether it is still to be finished.
+MERGE_DDL = f"{RUN_LOG_DDL}, OLD_FIRST date, OLD_LAST date, STAGED string, OPEN boolean"
+MERGE_COLUMNS = [*RUN_LOG_STORED_COLUMNS, "OLD_FIRST", "OLD_LAST", "STAGED", "OPEN"]
 CHECK_ORDER = ("SCHEMA", "KEY", "CALENDAR", "VOLUME")
 
 
@@ -188,20 +192,23 @@ def silver_bounds(spark: SparkSession, layout: Layout) -> tuple[dt.date, dt.date
     return row["lo"], row["hi"]
 
 
-def publish_merge(
+def stage_merge(
     spark: SparkSession, layout: Layout, kept: DataFrame, feed_dates: Sequence[dt.date], tag: str
-) -> None:
-    """Merge deduplicated feed rows into Silver, rewriting only the feed's dates.
+) -> str:
+    """Write Silver's future rows of the feed's dates to a staging folder and return it.
 
-    The target slice is read with a literal date list (partition pruning), the
-    merged slice is staged, then published with a dynamic partition overwrite.
-    Keys imply the date, so no row outside the slice can match the feed.
+    The target slice is read with a literal date list (partition pruning). Keys imply
+    the date, so no row outside the slice can match the feed.
     """
     target = read_silver(spark, layout).where(F.col(FLIGHT_DATE).isin(*feed_dates))
     staging = layout.staging(f"merge-{tag}")
     write_table(upsert(target, kept.select(*target.columns)), staging)
+    return staging
+
+
+def publish_merge(spark: SparkSession, layout: Layout, staging: str) -> None:
+    """Replace Silver's partitions by the staged ones; doing it again changes nothing."""
     overwrite_partitions(read_table(spark, staging), layout.silver, FLIGHT_DATE)
-    drop_staging(spark, staging)
 
 
 def refresh_gold_window(
@@ -254,28 +261,6 @@ def refresh_gold_window(
     return lo, hi
 
 
-def pre_merge_bounds(spark: SparkSession, layout: Layout, run_date: dt.date) -> tuple[dt.date, dt.date] | None:
-    """Silver's bounds before this run's merge, kept across a stop and rerun.
-
-    The first attempt reads them from Silver and records them under the run
-    date before anything is published; a rerun after a stop reads the record,
-    because Silver may already hold part of the merge. Gold then recomputes
-    the same dates either way.
-    """
-    partition = f"{layout.pending_bounds}/{RUN_DATE}={run_date.isoformat()}"
-    if path_exists(spark, f"{partition}"):
-        row = spark.read.parquet(partition).first()
-        if row is not None:
-            return (row["FIRST_DATE"], row["LAST_DATE"]) if row["FIRST_DATE"] is not None else None
-    bounds = silver_bounds(spark, layout)
-    record = spark.createDataFrame(
-        [(run_date, *(bounds if bounds else (None, None)))],
-        f"{RUN_DATE} date, FIRST_DATE date, LAST_DATE date",
-    )
-    overwrite_partitions(record, layout.pending_bounds, RUN_DATE, rebalance=False)
-    return bounds
-
-
 # ---------------------------------------------------------------- run log
 
 
@@ -286,9 +271,8 @@ def read_run_log(spark: SparkSession, layout: Layout) -> DataFrame:
     return read_table(spark, layout.run_log, RUN_LOG_DDL).select(*RUN_LOG_STORED_COLUMNS)
 
 
-def write_run_log(spark: SparkSession, layout: Layout, record: RunRecord, band: tuple[float, float]) -> None:
-    """Write or replace the log row of ``record.run_date``."""
-    row = (
+def _log_row(record: RunRecord, band: tuple[float, float]) -> tuple:
+    return (
         record.run_date,
         record.feed_files,
         record.first_day,
@@ -300,7 +284,70 @@ def write_run_log(spark: SparkSession, layout: Layout, record: RunRecord, band:
         float(band[0]),
         float(band[1]),
     )
-    overwrite_partitions(spark.createDataFrame([row], RUN_LOG_DDL), layout.run_log, RUN_DATE, rebalance=False)
+
+
+def write_run_log(spark: SparkSession, layout: Layout, record: RunRecord, band: tuple[float, float]) -> None:
+    """Write or replace the log row of ``record.run_date``."""
+    row = spark.createDataFrame([_log_row(record, band)], RUN_LOG_DDL)
+    overwrite_partitions(row, layout.run_log, RUN_DATE, rebalance=False)
+
+
+def volume_limits(spark: SparkSession, layout: Layout) -> tuple[float, float]:
+    """The band of rows per date: as first logged, or 0.5 and 1.25 times the mean of an unmerged Silver."""
+    logged = read_run_log(spark, layout).agg(
+        F.min_by("VOLUME_LOW", RUN_DATE).alias("low"), F.min_by("VOLUME_HIGH", RUN_DATE).alias("high")
+    ).first()
+    if logged["low"] is not None:
+        return logged["low"], logged["high"]
+    return volume_band(read_table(spark, layout.silver), VOLUME_LOW_FACTOR, VOLUME_HIGH_FACTOR)
+
+
+# ---------------------------------------------------------------- merges that survive a stop
+
+
+def _note_merge(spark: SparkSession, layout: Layout, merge: dict) -> None:
+    """Write or replace the state of one run's merge."""
+    row = spark.createDataFrame([tuple(merge[c] for c in MERGE_COLUMNS)], MERGE_DDL)
+    overwrite_partitions(row, layout.merges, RUN_DATE, rebalance=False)
+
+
+def start_merge(
+    spark: SparkSession, layout: Layout, kept: DataFrame, record: RunRecord, band: tuple[float, float]
+) -> dict:
+    """Save a merge's complete result and figures. From here on it can be finished at any time."""
+    old = silver_bounds(spark, layout) or (None, None)
+    staging = stage_merge(spark, layout, kept, record.feed_dates, record.run_date.isoformat())
+    figures = _log_row(record, band)
+    merge = dict(zip(RUN_LOG_STORED_COLUMNS, figures)) | {
+        "OLD_FIRST": old[0], "OLD_LAST": old[1], "STAGED": staging.rsplit("/", 1)[1], "OPEN": True,
+    }
+    _note_merge(spark, layout, merge)
+    return merge
+
+
+def finish_merge(spark: SparkSession, layout: Layout, merge: dict) -> None:
+    """Publish a saved merge, refresh Gold around it and log the run."""
+    publish_merge(spark, layout, layout.staged(merge["STAGED"]))
+    old = (merge["OLD_FIRST"], merge["OLD_LAST"]) if merge["OLD_FIRST"] is not None else None
+    new = silver_bounds(spark, layout)
+    tag = merge[RUN_DATE].isoformat()
+    refresh_gold_window(spark, layout, merge["FIRST_DAY"], merge["LAST_DAY"], old, new, tag)
+    row = spark.createDataFrame([tuple(merge[c] for c in RUN_LOG_STORED_COLUMNS)], RUN_LOG_DDL)
+    overwrite_partitions(row, layout.run_log, RUN_DATE, rebalance=False)
+    _note_merge(spark, layout, merge | {"OPEN": False})
+
+
+def finish_stopped_merge(spark: SparkSession, layout: Layout) -> list[dt.date]:
+    """Finish the merge that an earlier stop cut short, if any; returns its run date.
+
+    Its staged rows stay in the staging folder: only the run that made them deletes them.
+    """
+    if not path_exists(spark, layout.merges):
+        return []
+    merges = read_table(spark, layout.merges, MERGE_DDL).where("OPEN").orderBy(RUN_DATE).collect()
+    for merge in merges:
+        finish_merge(spark, layout, merge.asDict())
+    return [merge[RUN_DATE] for merge in merges]
 
 
 # ---------------------------------------------------------------- the run
@@ -334,7 +381,9 @@ def merge_feed(
     record = _record(run_date, summary)
     quarantine_feed_rejects(layout, ranked, run_date)
     if record.feed_dates:
-        publish_merge(spark, layout, survivors(ranked), record.feed_dates, run_date.isoformat())
+        merged = stage_merge(spark, layout, survivors(ranked), record.feed_dates, run_date.isoformat())
+        publish_merge(spark, layout, merged)
+        drop_staging(spark, merged)
     drop_staging(spark, staging)
     return record
 
@@ -363,15 +412,17 @@ def daily_update_run(
 ) -> RunRecord:
     """One daily run against the Silver and Gold of ``layout``.
 
-    ``band`` defaults to 0.5 and 1.25 times Silver's mean rows per date. A
-    failing check leaves Silver and Gold untouched; the log row is written
-    either way.
+    ``band`` defaults to ``volume_limits``. A failing check leaves Silver and
+    Gold untouched; the log row is written either way. A merge that an earlier
+    stop cut short is finished first.
     """
+    finish_stopped_merge(spark, layout)
     if band is None:
-        band = volume_band(read_table(spark, layout.silver), VOLUME_LOW_FACTOR, VOLUME_HIGH_FACTOR)
+        band = volume_limits(spark, layout)
     rows = land_feed_rows(feeds, run_date)
     if missing_columns(rows.columns, REQUIRED_FLIGHT_COLUMNS):
-        record = RunRecord(run_date=run_date, failed_checks=["SCHEMA"])
+        files = sorted(r[SOURCE] for r in rows.select(SOURCE).distinct().collect())
+        record = RunRecord(run_date=run_date, feed_files=files, failed_checks=["SCHEMA"])
         write_run_log(spark, layout, record, band)
         return record
     landed = land_feed(spark, layout, feeds, run_date)
@@ -381,16 +432,13 @@ def daily_update_run(
     record.failed_checks = failed_feed_checks(summary, run_date, band, window_days)
     if record.failed_checks:
         record.merged_rows = 0
+        write_run_log(spark, layout, record, band)
     else:
-        old_bounds = pre_merge_bounds(spark, layout, run_date)
         quarantine_feed_rejects(layout, ranked, run_date)
-        publish_merge(spark, layout, survivors(ranked), record.feed_dates, run_date.isoformat())
-        new_bounds = silver_bounds(spark, layout)
-        refresh_gold_window(
-            spark, layout, record.first_day, record.last_day, old_bounds, new_bounds, run_date.isoformat()
-        )
+        merge = start_merge(spark, layout, survivors(ranked), record, band)
+        finish_merge(spark, layout, merge)
+        drop_staging(spark, layout.staged(merge["STAGED"]))
     drop_staging(spark, staging)
-    write_run_log(spark, layout, record, band)
     return record
 
 
@@ -423,21 +471,14 @@ def replay_daily_updates(
     values gathered on the driver.
     """
     initial_load(spark, layout, history, load_time)
-    log = read_run_log(spark, layout)
-    logged = log.agg(
-        F.max(RUN_DATE).alias("last"),
-        F.min_by("VOLUME_LOW", RUN_DATE).alias("low"),
-        F.min_by("VOLUME_HIGH", RUN_DATE).alias("high"),
-    ).first()
+    finish_stopped_merge(spark, layout)
+    last = read_run_log(spark, layout).agg(F.max(RUN_DATE)).first()[0]
     if band is None:
-        if logged["last"] is not None:
-            band = (logged["low"], logged["high"])
-        else:
-            band = volume_band(read_table(spark, layout.silver), VOLUME_LOW_FACTOR, VOLUME_HIGH_FACTOR)
+        band = volume_limits(spark, layout)
     records = []
     for row in run_dates(feeds).orderBy(RUN_DATE).collect():
         run_date = row[RUN_DATE]
-        if logged["last"] is not None and run_date <= logged["last"]:
+        if last is not None and run_date <= last:
             continue
         records.append(daily_update_run(spark, layout, feeds, run_date, band, window_days))
     return records

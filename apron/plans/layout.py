@@ -68,13 +68,17 @@ class Layout:
         return self._path("state/run_log")
 
     @property
-    def pending_bounds(self) -> str:
-        """Silver's bounds before each run's merge, by ``RUN_DATE``."""
-        return self._path("state/pending_bounds")
+    def merges(self) -> str:
+        """State of each run's merge, partitioned by ``RUN_DATE``."""
+        return self._path("state/merges")
 
     def staging(self, name: str) -> str:
         """A fresh staging folder for one step of one run."""
-        return self._path(f"state/staging/{name}-{uuid.uuid4().hex}")
+        return self.staged(f"{name}-{uuid.uuid4().hex}")
+
+    def staged(self, name: str) -> str:
+        """The staging folder of that full name."""
+        return self._path(f"state/staging/{name}")
 
     def checkpoint(self, name: str) -> str:
         """Checkpoint folder of a streaming query."""
@@ -85,8 +89,8 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory)
-    and, when neither is set, from the SQL warehouse folder, which is shared
-    by definition.
+    and, when neither is set, from the SQL warehouse folder. On a cluster, set one
+    of them to storage that all executors reach: Spark's default warehouse is local.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:

@@ -6,8 +6,8 @@ log makes the append exactly-once across restarts. ``feed_merge_stream``
 records each micro-batch of arrivals idempotently (keyed by batch id) and hands
 every complete run to the daily update: a run is complete once a file of a
 later run date has arrived, or when the stream has drained the folder. The run
-log decides what has been merged, so no run is merged twice and a restart
-resumes after the last logged run.
+log decides what has been merged: a restart resumes after the last logged run, and
+a run whose files arrive late is merged again from all of them.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from apron.plans import daily
 from apron.plans.layout import Layout
 from apron.plans.refresh import Delivery, read_silver
 from apron.plans.storage import path_exists
-from apron.operators.quality import volume_band
-from apron.schema import RUN_DATE, VOLUME_HIGH_FACTOR, VOLUME_LOW_FACTOR, feed_ddl
+from apron.schema import FEED_FILE, RUN_DATE, feed_ddl
 from apron.sources.feeds import land_feed_rows, with_run_date
 from apron.sources.files import read_table
 
@@ -71,24 +70,30 @@ def _arrivals_path(layout: Layout) -> str:
     return f"{layout.root.rstrip('/')}/state/feed_arrivals"
 
 
-def _pending_runs(spark: SparkSession, layout: Layout, include_last: bool) -> list[dt.date]:
-    """Arrived run dates not yet logged, oldest first; the newest only when complete."""
-    if not path_exists(spark, _arrivals_path(layout)):
-        return []
-    arrived = read_table(spark, _arrivals_path(layout)).select(RUN_DATE).distinct()
-    dates = sorted(r[RUN_DATE] for r in arrived.collect())
-    last_logged = daily.read_run_log(spark, layout).agg(F.max(RUN_DATE)).first()[0]
-    pending = [d for d in dates if last_logged is None or d > last_logged]
-    if not include_last and dates:
-        pending = [d for d in pending if d < dates[-1]]
-    return pending
-
-
 def _run_pending(spark: SparkSession, layout: Layout, band: tuple[float, float], include_last: bool) -> None:
-    arrivals = read_table(spark, _arrivals_path(layout)) if path_exists(spark, _arrivals_path(layout)) else None
-    for run_date in _pending_runs(spark, layout, include_last):
-        feeds = arrivals.where(F.col(RUN_DATE) == F.lit(run_date)).drop(BATCH_ID, RUN_DATE)
-        daily.daily_update_run(spark, layout, feeds, run_date, band)
+    """Merge run dates that are due, oldest first; the newest only when complete.
+
+    Due are dates not logged yet or with files their log row lacks, and every date
+    after them, so that newer corrections end up on top again. Only names of dates
+    and files are gathered.
+    """
+    if not path_exists(spark, _arrivals_path(layout)):
+        return
+    arrivals = read_table(spark, _arrivals_path(layout))
+    found = arrivals.groupBy(RUN_DATE).agg(F.collect_set(FEED_FILE).alias("files")).collect()
+    files = {r[RUN_DATE]: set(r["files"]) for r in found}
+    logged = {r[RUN_DATE]: r["FEED_FILES"] for r in daily.read_run_log(spark, layout).collect()}
+    dates = sorted(files)
+    first = next((d for d in dates if d not in logged or files[d] - set(logged[d])), None)
+    due = [d for d in dates if first is not None and d >= first]
+    for run_date in due:
+        if logged.get(run_date):
+            # Without files, its log row shows that the run is due again, also after a stop.
+            daily.write_run_log(spark, layout, daily.RunRecord(run_date, failed_checks=["REOPENED"]), band)
+    for run_date in due:
+        if include_last or run_date < dates[-1]:
+            feeds = arrivals.where(F.col(RUN_DATE) == F.lit(run_date)).drop(BATCH_ID, RUN_DATE)
+            daily.daily_update_run(spark, layout, feeds, run_date, band)
 
 
 def feed_merge_stream(
@@ -107,14 +112,9 @@ def feed_merge_stream(
     restart, exactly as the batch replay does, so both reach the same Silver.
     """
     daily.initial_load(spark, layout, history, load_time)
+    daily.finish_stopped_merge(spark, layout)
     if band is None:
-        logged = daily.read_run_log(spark, layout).agg(
-            F.min_by("VOLUME_LOW", RUN_DATE).alias("low"), F.min_by("VOLUME_HIGH", RUN_DATE).alias("high")
-        ).first()
-        if logged["low"] is not None:
-            band = (logged["low"], logged["high"])
-        else:
-            band = volume_band(read_table(spark, layout.silver), VOLUME_LOW_FACTOR, VOLUME_HIGH_FACTOR)
+        band = daily.volume_limits(spark, layout)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         arrivals = with_run_date(batch).withColumn(BATCH_ID, F.lit(batch_id))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from apron.operators import quality
 from apron.operators.intervals import ground_time
-from apron.operators.mastering import deduplicate, survivors
+from apron.operators.mastering import deduplicate
 from apron.operators.prepare import prepare_flights
 from apron.plans import daily, refresh
 from apron.plans.layout import Layout
 from apron.schema import FLIGHT_KEY, LINEAGE, REQUIRED_FLIGHT_COLUMNS, RUN_DATE
-from apron.sources.feeds import land_feed_rows
+from apron.sources.feeds import land_feed_rows, run_dates, with_run_date
+from apron.streaming import feeds as streaming
 
 LOAD_TIME = dt.datetime(2025, 3, 28, tzinfo=dt.timezone.utc)
 
@@ -216,32 +217,50 @@ def test_landing_stream_lands_every_row_once(spark, small):
     assert again.count() == expected.count()
 
 
-def test_rerun_after_stop_between_publish_and_gold(spark, small, replayed):
-    _, records = replayed
-    run_date = records[0].run_date
+def test_stop_while_silver_is_published_loses_nothing(spark, small, monkeypatch):
+    run_date = min(r[RUN_DATE] for r in run_dates(_feeds(spark, small)).collect())
     feeds = _feeds(spark, small)
-    clean = _layout(spark, "clean")
-    daily.initial_load(spark, clean, _history(small), LOAD_TIME)
-    band = quality.volume_band(spark.read.parquet(clean.silver), 0.5, 1.25)
-    daily.daily_update_run(spark, clean, feeds, run_date, band)
-
-    stopped = _layout(spark, "stopped")
-    daily.initial_load(spark, stopped, _history(small), LOAD_TIME)
-    # Simulate a stop after Silver was published, before Gold and the log.
-    landed = daily.land_feed(spark, stopped, feeds, run_date)
-    ranked, _ = daily.stage_ranked_feed(spark, stopped, landed, "stopped")
-    summary = daily.summarise_feed(ranked)
-    dates = sorted(d for d in summary.kept_per_date if d is not None)
-    daily.pre_merge_bounds(spark, stopped, run_date)
-    daily.publish_merge(spark, stopped, survivors(ranked), dates, "stopped")
+    clean, stopped = _layout(spark, "clean"), _layout(spark, "stopped")
+    for layout in (clean, stopped):
+        daily.initial_load(spark, layout, _history(small), LOAD_TIME)
+    daily.daily_update_run(spark, clean, feeds, run_date)
+
+    def stop(spark, layout, staging):
+        # The state a stop leaves: one date is gone and not yet written again.
+        lost = (run_date - dt.timedelta(days=3)).isoformat()
+        os.rename(f"{layout.silver}/FLIGHT_DATE={lost}", f"{layout.root}/lost")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(daily, "publish_merge", stop)
+        daily.daily_update_run(spark, stopped, feeds, run_date)
     assert daily.read_run_log(spark, stopped).count() == 0
 
-    daily.daily_update_run(spark, stopped, feeds, run_date, band)
+    daily.daily_update_run(spark, stopped, feeds, run_date)
     assert _rows(refresh.read_silver(spark, stopped)) == _rows(refresh.read_silver(spark, clean))
     assert _rows(refresh.read_gold(spark, stopped)) == _rows(refresh.read_gold(spark, clean))
     assert _rows(daily.read_run_log(spark, stopped)) == _rows(daily.read_run_log(spark, clean))
 
 
+def test_late_file_of_a_run_is_merged(spark, small, scratch_dir):
+    days = sorted(r[RUN_DATE] for r in run_dates(_feeds(spark, small)).collect())[:2]
+    feeds = with_run_date(_feeds(spark, small)).where(F.col(RUN_DATE).isin(*days))
+    late = (F.col(RUN_DATE) == F.lit(days[0])) & (F.col("DAY") % 2 == 0)
+    feeds = feeds.withColumn("FEED_FILE", F.when(late, F.lit("late.parquet")).otherwise(F.col("FEED_FILE")))
+    layouts = _layout(spark, "split"), _layout(spark, "whole")
+    parts = [feeds.where(~late), feeds.where(late)]
+    for at, part in enumerate(parts):
+        part.drop(RUN_DATE).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        if at == 0:
+            streaming.feed_merge_stream(spark, f"{scratch_dir}/landing", layouts[0], _history(small), LOAD_TIME)
+    split, whole = (
+        streaming.feed_merge_stream(spark, f"{scratch_dir}/landing", layout, _history(small), LOAD_TIME) for layout in layouts
+    )
+    assert _rows(split) == _rows(whole)
+    logs = [_rows(daily.read_run_log(spark, layout)) for layout in layouts]
+    assert logs[0] == logs[1] and all("SUCCEEDED" in row for row in logs[0])
+
+
 def test_csv_delivery_lands_like_parquet(spark, small, scratch_dir):
     # The extract re-delivered as CSV with a header: inferred types give the same rows.
     source = spark.read.parquet(f"{small}/flight_history.parquet")
