@@ -217,7 +217,8 @@ def key_gate_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last flight date of Silver."""
-    return intervals.silver_date_bounds(_silver(spark, source_dir))
+    # Mastering keeps every date, so the raw rows have the same bounds.
+    return intervals.silver_date_bounds(prepare(_history(spark, source_dir)))
 
 
 def blank_counts_by_column(spark: SparkSession, source_dir: str) -> DataFrame:
