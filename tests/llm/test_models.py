@@ -46,20 +46,45 @@ def test_scores_of_odd_texts(spark):
     assert len(found) == 5 and all(0 <= r.score <= 1 for r in found)
 
 
-def test_katz_contexts_sum_to_one(spark):
+def _discounted(counts):
+    """Good-Turing discounted counts, computed plainly; half a count off where there is no estimate."""
+    of = Counter(counts.values())
+    tail = 6 * of[6] / max(1, of[1])
+    kept = {}
+    for item, n in counts.items():
+        factor = ((n + 1) * of[n + 1] / (n * of[n]) - tail) / (1 - tail) if n <= 5 and of[n + 1] and tail < 1 else 0
+        kept[item] = n if n > 5 else n * factor if 0 < factor < 1 else n - 0.5
+    return kept
+
+
+def test_scores_equal_a_plain_katz_model_that_sums_to_one(spark):
     picks = random.Random(5)
-    words = [f"w{min(picks.randrange(40), picks.randrange(40))}" for _ in range(1500)]
-    docs = spark.createDataFrame(
-        [(i, " ".join(words[i * 50 : i * 50 + 50])) for i in range(30)] + [(40, None), (41, ""), (42, "new w1 W2 new"), (None, "w1")],
-        "doc_id long, text string",
-    )
-    _, pairs = language_model.token_blocks(docs.select(F.lit(1).alias("id"), F.lit(False).alias("held_out"), "text"))
-    model = language_model.KatzModel(pairs)
-    known = [r.word for r in model.words.collect()]
-    before = [r.before for r in model.contexts.collect()]
-    grid = spark.createDataFrame([(b, w) for b in before for w in [*known, 12345]], "before long, word long")
-    for row in model.log10(grid).groupBy("before").agg(F.sum(F.pow(F.lit(10.0), "log10")).alias("p")).collect():
-        assert row.p == pytest.approx(1, abs=1e-9)
+    words = [f"w{min(picks.randrange(90), picks.randrange(90))}" for _ in range(1500)]
+    texts = [" ".join(words[i * 50 : i * 50 + 50]) for i in range(30)] + [None, "", "new w1 W2 new", "w1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    tokens = [["<start>", *(t or "").lower().split(), "<end>"] for t in texts]
+    learned = [t for i, t in enumerate(tokens) if i % 5]
+    single = Counter(w for t in learned for w in t[1:])
+    pairs = Counter(p for t in learned for p in zip(t, t[1:]))
+    total = sum(single.values())
+    p = {w: n / total for w, n in _discounted(single).items()}
+    unknown = 1 - sum(p.values())
+    kept = _discounted(pairs)
+    model = {}
+    for before in {b for b, _ in pairs}:
+        seen = {w: n for (b, w), n in kept.items() if b == before}
+        share = max(sum(n for (b, _), n in pairs.items() if b == before), sum(seen.values()) + 0.5)
+        backoff = (1 - sum(seen.values()) / share) / (1 - sum(p[w] for w in seen))
+        model[before] = {w: seen[w] / share if w in seen else backoff * p[w] for w in p} | {None: backoff * unknown}
+        assert sum(model[before].values()) == pytest.approx(1, abs=1e-9)
+    rows = language_model.score_texts(docs, F.col("doc_id") % 5 == 0).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        expected = 0
+        for before, word in zip(tokens[row.doc_id], tokens[row.doc_id][1:]):
+            after = model.get(before, p | {None: unknown})
+            expected += math.log10(after.get(word, after[None]))
+        assert row.score == pytest.approx(expected, abs=1e-7)
 
 
 def test_base_scores_equal_plain_counts(spark):
@@ -85,6 +110,8 @@ def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
     held_out = F.col("doc_id") % 5 == 0
     whole = sorted(map(tuple, language_model.score_texts(docs, held_out).collect()))
     monkeypatch.setattr(language_model.W, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 300)
+    monkeypatch.setattr(language_model, "RANGE_ENTRIES", 100)
     split = sorted(map(tuple, language_model.score_texts(docs.repartition(7), held_out).collect()))
     assert len(whole) == 60
     for a, b in zip(whole, split):
