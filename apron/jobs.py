@@ -40,7 +40,6 @@ from apron.sources.feeds import land_feed_rows, run_dates
 from apron.sources.files import read_delivered, read_table
 
 
-
 def _path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
@@ -61,13 +60,17 @@ def _bronze_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.bronze_rows(spark, _delivery(source_dir, "flight_history"), HISTORY_LOAD_TIME)
 
 
-def _silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver rows computed on the fly (no write, no gate).
+def _silver(spark: SparkSession, source_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Silver rows computed on the fly (no write, no gate), of all dates or only of ``dates``.
 
     Only the survivors are needed, so the rank-1 window limit applies and
-    each task sends at most one row per key to the shuffle.
+    each task sends at most one row per key to the shuffle. A key holds its
+    date, so other dates are left out before the ranking.
     """
-    return deduplicate(prepare(_bronze_history(spark, source_dir)))
+    flights = prepare(_bronze_history(spark, source_dir))
+    if dates is not None:
+        flights = flights.where(F.col(FLIGHT_DATE).isin(dates))
+    return deduplicate(flights)
 
 
 def _silver_bounds(spark: SparkSession, source_dir: str):
@@ -75,9 +78,9 @@ def _silver_bounds(spark: SparkSession, source_dir: str):
     return intervals.date_bounds(prepare(_history(spark, source_dir)))
 
 
-def _first_run_date(spark: SparkSession, source_dir: str) -> dt.date:
-    """The earliest run date with a feed: the default run of single-run jobs."""
-    return run_dates(_feeds(spark, source_dir)).agg(F.min(RUN_DATE)).first()[0]
+def _run_date(spark: SparkSession, source_dir: str, run_date: dt.date | None) -> dt.date:
+    """``run_date``, or else the earliest run date with a feed."""
+    return run_date or run_dates(_feeds(spark, source_dir)).agg(F.min(RUN_DATE)).first()[0]
 
 
 def _prepared_runs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,19 +88,18 @@ def _prepared_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return prepare(land_feed_rows(_feeds(spark, source_dir)))
 
 
-def _dedup_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each run's feed deduplicated on its own."""
-    return deduplicate(_prepared_runs(spark, source_dir), scope=(RUN_DATE,))
-
-
-def _run_feed(spark: SparkSession, source_dir: str, run_date: dt.date) -> DataFrame:
-    """One run's feed, prepared and deduplicated like Silver."""
-    landed = land_feed_rows(_feeds(spark, source_dir), run_date).drop(RUN_DATE)
-    return deduplicate(prepare(landed))
+def _feed_and_target(spark: SparkSession, source_dir: str, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
+    """One run's feed, prepared and deduplicated like Silver, and Silver's rows of the feed's dates."""
+    landed = prepare(land_feed_rows(_feeds(spark, source_dir), run_date).drop(RUN_DATE))
+    # One value per flight date of the feed.
+    dates = [row[0] for row in landed.select(FLIGHT_DATE).distinct().collect()]
+    return deduplicate(landed), _silver(spark, source_dir, dates)
 
 
 def _band(spark: SparkSession, source_dir: str) -> tuple[float, float]:
-    return quality.volume_band(_silver(spark, source_dir), VOLUME_LOW_FACTOR, VOLUME_HIGH_FACTOR)
+    """The default volume band; Silver has one row per distinct key."""
+    keys = prepare(_history(spark, source_dir)).select(FLIGHT_DATE, *FLIGHT_KEY).distinct()
+    return quality.volume_band(keys, VOLUME_LOW_FACTOR, VOLUME_HIGH_FACTOR)
 
 
 # ---------------------------------------------------------------- Bronze, Silver, Gold
@@ -155,6 +157,12 @@ def gold_ground_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.read_gold(spark, _loaded(spark, source_dir, "gold", gold=True))
 
 
+def gold_ground_time_by_carrier_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold with each carrier's name; codes that the carriers list lacks stay and are flagged."""
+    carriers = read_delivered(spark, _path(source_dir, "carriers"))
+    return intervals.with_carrier_names(gold_ground_time(spark, source_dir), carriers)
+
+
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild Bronze (flights, carriers, airports), Silver and Gold; return Gold."""
     layout = fresh_layout(spark, "full_refresh")
@@ -351,13 +359,16 @@ def unknown_tail_operated_flights(spark: SparkSession, source_dir: str) -> DataF
 
 def feed_calendar_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run: does the feed cover exactly the ten dates before the run?"""
-    return quality.feed_calendar_report(_dedup_runs(spark, source_dir), FEED_WINDOW_DAYS)
+    return quality.feed_calendar_report(_prepared_runs(spark, source_dir), FEED_WINDOW_DAYS)
 
 
-def feed_volume_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per run and flight date: deduplicated rows against the volume band."""
-    low, high = _band(spark, source_dir)
-    return quality.feed_volume_report(_dedup_runs(spark, source_dir), low, high)
+def feed_volume_check(
+    spark: SparkSession, source_dir: str, band: tuple[float, float] | None = None
+) -> DataFrame:
+    """Per run and flight date: deduplicated rows (distinct keys) against the volume band."""
+    low, high = band or _band(spark, source_dir)
+    keys = _prepared_runs(spark, source_dir).select(RUN_DATE, FLIGHT_DATE, *FLIGHT_KEY).distinct()
+    return quality.feed_volume_report(keys, low, high)
 
 
 def feed_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -375,11 +386,12 @@ def feed_duplicate_quarantine(spark: SparkSession, source_dir: str) -> DataFrame
 
 def feed_out_of_window_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicated feed rows dated outside their run's ten-day window."""
-    runs = _dedup_runs(spark, source_dir)
     inside = F.col(FLIGHT_DATE).between(
         F.date_sub(F.col(RUN_DATE), FEED_WINDOW_DAYS), F.date_sub(F.col(RUN_DATE), 1)
     )
-    return runs.where(~inside).select(RUN_DATE, *FLIGHT_KEY, FLIGHT_DATE, SOURCE)
+    # A key holds its date, so the rows inside can go before the ranking.
+    outside = deduplicate(_prepared_runs(spark, source_dir).where(~inside), scope=(RUN_DATE,))
+    return outside.select(RUN_DATE, *FLIGHT_KEY, FLIGHT_DATE, SOURCE)
 
 
 def missed_run_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -390,32 +402,34 @@ def missed_run_days(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- one run against the historical Silver
 
 
-def feed_missing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Target flights on the first run's dates that its feed no longer holds."""
-    run_date = _first_run_date(spark, source_dir)
-    return quality.missing_feed_keys(_silver(spark, source_dir), _run_feed(spark, source_dir, run_date))
+def feed_missing_keys(spark: SparkSession, source_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Target flights on a run's dates that its feed no longer holds (default: the first run)."""
+    feed, target = _feed_and_target(spark, source_dir, _run_date(spark, source_dir, run_date))
+    return quality.missing_feed_keys(target, feed)
 
 
-def feed_correction_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver rows the first run corrects, with the changed columns."""
-    run_date = _first_run_date(spark, source_dir)
-    return quality.correction_rows(_silver(spark, source_dir), _run_feed(spark, source_dir, run_date))
+def feed_correction_rows(spark: SparkSession, source_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Silver rows a run corrects, with the changed columns (default: the first run)."""
+    feed, target = _feed_and_target(spark, source_dir, _run_date(spark, source_dir, run_date))
+    return quality.correction_rows(target, feed)
 
 
-def correction_change_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Does the first run change some, but not all, rows of the correction window?"""
-    run_date = _first_run_date(spark, source_dir)
+def correction_change_check(spark: SparkSession, source_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Does a run (default: the first) change some, but not all, rows of the correction window?"""
+    run_date = _run_date(spark, source_dir, run_date)
+    window = [run_date - dt.timedelta(days=k) for k in range(1, CORRECTION_WINDOW_DAYS + 1)]
+    feed = deduplicate(prepare(land_feed_rows(_feeds(spark, source_dir), run_date).drop(RUN_DATE)))
     return quality.correction_change_report(
-        _silver(spark, source_dir), _run_feed(spark, source_dir, run_date), run_date, CORRECTION_WINDOW_DAYS
+        _silver(spark, source_dir, window), feed, run_date, CORRECTION_WINDOW_DAYS
     )
 
 
-def merge_growth_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows per feed date before and after merging the first run."""
-    run_date = _first_run_date(spark, source_dir)
-    target = _silver(spark, source_dir)
-    feed = _run_feed(spark, source_dir, run_date)
-    return quality.merge_growth_report(target, upsert(target, feed), feed, MAX_GROWTH)
+def merge_growth_check(
+    spark: SparkSession, source_dir: str, run_date: dt.date | None = None, max_growth: float = MAX_GROWTH
+) -> DataFrame:
+    """Rows per feed date before and after merging a run (default: the first)."""
+    feed, target = _feed_and_target(spark, source_dir, _run_date(spark, source_dir, run_date))
+    return quality.merge_growth_report(target, upsert(target, feed), feed, max_growth)
 
 
 def keyed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -427,10 +441,10 @@ def keyed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily update jobs
 
 
-def feed_bronze_land(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the first run's feed files in Bronze and read them back."""
+def feed_bronze_land(spark: SparkSession, source_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Land a run's feed files in Bronze and read them back (default: the first run)."""
     layout = fresh_layout(spark, "feed_land")
-    return daily.land_feed(spark, layout, _feeds(spark, source_dir), _first_run_date(spark, source_dir))
+    return daily.land_feed(spark, layout, _feeds(spark, source_dir), _run_date(spark, source_dir, run_date))
 
 
 def _with_history(spark: SparkSession, source_dir: str, name: str) -> Layout:
@@ -439,18 +453,18 @@ def _with_history(spark: SparkSession, source_dir: str, name: str) -> Layout:
     return layout
 
 
-def daily_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the first run's feed into the historical Silver; Silver as written."""
+def daily_feed_merge(spark: SparkSession, source_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Merge a run's feed (default: the first) into the historical Silver; Silver as written."""
     layout = _with_history(spark, source_dir, "feed_merge")
-    daily.merge_feed(spark, layout, _feeds(spark, source_dir), _first_run_date(spark, source_dir))
+    daily.merge_feed(spark, layout, _feeds(spark, source_dir), _run_date(spark, source_dir, run_date))
     return refresh.read_silver(spark, layout)
 
 
-def gold_window_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold after merging the first run, refreshed only around the feed's dates."""
+def gold_window_refresh(spark: SparkSession, source_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Gold after merging a run (default: the first), refreshed only around the feed's dates."""
     layout = _with_history(spark, source_dir, "gold_refresh")
     old_bounds = daily.silver_bounds(spark, layout)
-    record = daily.merge_feed(spark, layout, _feeds(spark, source_dir), _first_run_date(spark, source_dir))
+    record = daily.merge_feed(spark, layout, _feeds(spark, source_dir), _run_date(spark, source_dir, run_date))
     if record.feed_dates:
         daily.refresh_gold_window(
             spark, layout, record.first_day, record.last_day, old_bounds, daily.silver_bounds(spark, layout)
@@ -458,10 +472,10 @@ def gold_window_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.read_gold(spark, layout)
 
 
-def daily_update_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The first run's full daily update; Silver as it stands afterwards."""
+def daily_update_run(spark: SparkSession, source_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """A run's full daily update (default: the first run); Silver as it stands afterwards."""
     layout = _with_history(spark, source_dir, "daily_run")
-    daily.daily_update_run(spark, layout, _feeds(spark, source_dir), _first_run_date(spark, source_dir))
+    daily.daily_update_run(spark, layout, _feeds(spark, source_dir), _run_date(spark, source_dir, run_date))
     return refresh.read_silver(spark, layout)
 
 
@@ -484,6 +498,12 @@ def run_log_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.read_run_log(spark, layout).select(*daily.RUN_LOG_COLUMNS)
 
 
+def feed_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run of the replay: landed, kept, rejected and merged rows and every check's result."""
+    log = run_log_entries(spark, source_dir)
+    return quality.run_summary(log, quality.feed_key_report(_prepared_runs(spark, source_dir)))
+
+
 def merged_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key gate over the replayed Silver."""
     return quality.key_gate_report(refresh.read_silver(spark, _replayed(spark, source_dir, "merged_keys")))

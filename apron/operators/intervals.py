@@ -292,3 +292,20 @@ def clipped_flight_minutes(intervals: DataFrame) -> DataFrame:
 def unknown_tail_flights(intervals: DataFrame) -> DataFrame:
     """Operated flights whose tail was filled as ``'UNKNOWN'``."""
     return intervals.where(F.col("TAIL_NUMBER") == F.lit(UNKNOWN_TAIL))
+
+
+def with_carrier_names(gold: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Gold with ``CARRIER_NAME`` and ``KNOWN_CARRIER``, one row per Gold row.
+
+    Codes match exactly and names stay as delivered. A code listed under several
+    names gets the lowest, so a repeated carrier repeats no Gold row.
+    """
+    names = carriers.groupBy(F.col("IATA_CODE").alias("_code")).agg(F.min("AIRLINE").alias("CARRIER_NAME"))
+    return gold.join(names, gold["AIRLINE"] == names["_code"], "left").select(
+        FLIGHT_DATE,
+        gold["AIRLINE"],
+        "CARRIER_NAME",
+        F.col("_code").isNotNull().alias("KNOWN_CARRIER"),
+        "AVAILABILITY",
+        "NIGHT_AVAILABILITY",
+    )

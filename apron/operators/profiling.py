@@ -138,14 +138,17 @@ def approx_daily_key_profile(
 def source_profile_summary(df: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFrame:
     """One-row profile: volume per day, blank tails and duplicate business keys.
 
-    Rows per date feed the volume figures; blank tails and the duplicate
+    Rows and blank tails per date feed the volume figures; the duplicate
     figures are scalar subqueries over the same table. Keys are counted on the
     key columns alone (partially aggregated), and only the rows of repeated
     keys - found by a semi join - are grouped on every column to count the
     distinct ones, so the wide shuffle covers the duplicates, not the table.
     """
-    per_day = rows_per_day(df)
+    per_day = df.groupBy(flight_date().alias(FLIGHT_DATE)).agg(
+        F.count(F.lit(1)).alias("ROW_COUNT"), F.count_if(is_blank("TAIL_NUMBER")).alias("_blank")
+    )
     volume = per_day.agg(
+        F.coalesce(F.sum("_blank"), F.lit(0)).cast("bigint").alias("BLANK_TAIL_ROWS"),
         F.coalesce(F.sum("ROW_COUNT"), F.lit(0)).cast("bigint").alias("ROWS"),
         F.count(F.lit(1)).cast("bigint").alias("DISTINCT_DAYS"),
         F.min(FLIGHT_DATE).alias("FIRST_DAY"),
@@ -154,7 +157,6 @@ def source_profile_summary(df: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> Da
         F.avg("ROW_COUNT").cast("double").alias("AVG_ROWS"),
         F.max("ROW_COUNT").cast("bigint").alias("MAX_ROWS"),
     )
-    blanks = df.agg(F.count_if(is_blank("TAIL_NUMBER")).cast("bigint")).scalar()
     raw_columns = [c for c in df.columns if c not in LINEAGE]
     filled = [f"_key_{c}" for c in key]
     keyed = df.select(
@@ -185,7 +187,7 @@ def source_profile_summary(df: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> Da
         "MIN_ROWS",
         "AVG_ROWS",
         "MAX_ROWS",
-        blanks.alias("BLANK_TAIL_ROWS"),
+        "BLANK_TAIL_ROWS",
         key_stats.getField("keys").alias("DUPLICATE_KEYS"),
         key_stats.getField("rows").alias("DUPLICATE_KEY_ROWS"),
         distinct_rows.alias("DISTINCT_DUPLICATE_ROWS"),

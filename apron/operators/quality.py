@@ -142,14 +142,13 @@ def _date_range(first: Column, last: Column) -> Column:
     return F.sequence(first, last, F.expr("INTERVAL 1 DAY"))
 
 
-def feed_calendar_report(dedup_runs: DataFrame, window_days: int = FEED_WINDOW_DAYS) -> DataFrame:
+def feed_calendar_report(runs: DataFrame, window_days: int = FEED_WINDOW_DAYS) -> DataFrame:
     """Per ``RUN_DATE``: distinct flight dates against the expected window.
 
-    The window is ``RUN_DATE - window_days`` to ``RUN_DATE - 1``. Works on the
-    deduplicated rows, so a file landed twice changes nothing. Only the
-    distinct (run, date) pairs are shuffled.
+    The window is ``RUN_DATE - window_days`` to ``RUN_DATE - 1``. Repeated rows
+    change nothing. Only the distinct (run, date) pairs are shuffled.
     """
-    dates = dedup_runs.select(RUN_DATE, FLIGHT_DATE).distinct()
+    dates = runs.select(RUN_DATE, FLIGHT_DATE).distinct()
     in_window = F.col(FLIGHT_DATE).between(
         F.date_sub(F.col(RUN_DATE), window_days), F.date_sub(F.col(RUN_DATE), 1)
     )
@@ -180,6 +179,24 @@ def feed_volume_report(dedup_runs: DataFrame, low: float, high: float) -> DataFr
     )
 
 
+def run_summary(run_log: DataFrame, key_report: DataFrame) -> DataFrame:
+    """Per logged run: rows landed, kept, rejected and merged, and the result of every check.
+
+    ``key_report`` is that of ``feed_key_report``; a run without rows there has none landed.
+    """
+    landed, kept = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("ROWS", "KEPT_ROWS"))
+    checks = ("SCHEMA", "KEY", "CALENDAR", "VOLUME")
+    return run_log.join(key_report.select(RUN_DATE, "ROWS", "KEPT_ROWS"), RUN_DATE, "left").select(
+        RUN_DATE,
+        "STATUS",
+        landed.alias("LANDED_ROWS"),
+        kept.alias("KEPT_ROWS"),
+        (landed - kept).alias("REJECTED_ROWS"),
+        "MERGED_ROWS",
+        *((~F.array_contains("FAILED_CHECKS", c)).alias(f"{c}_PASSED") for c in checks),
+    )
+
+
 def volume_band(
     target: DataFrame, low_factor: float, high_factor: float
 ) -> tuple[float, float]:
