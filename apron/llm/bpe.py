@@ -36,19 +36,23 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     vocab = Vocabulary(vocabulary_json(encoded.sparkSession, vocabulary))
 
     def run(batches):
-        tokens = vocab.token_bytes
+        tokens = pa.array(vocab.token_bytes, pa.large_binary())
         for batch in batches:
-            texts = [b"".join([tokens[i] for i in ids or ()]).decode(errors="replace") for ids in _lists(batch)]
+            ids = batch.column(batch.schema.get_field_index("ids"))
+            ends = ids.offsets.to_pylist()
+            texts = [_joined(tokens, ids.values.slice(a, b - a)) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
     schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())])
     return encoded.mapInArrow(run, schema)
 
 
-def _lists(batch: pa.RecordBatch):
-    """The ids of one row at a time, so that only one text's ids are Python objects."""
-    column = batch.column(batch.schema.get_field_index("ids"))
-    return (column[i].as_py() for i in range(len(column)))
+def _joined(tokens: pa.Array, ids: pa.Array) -> str:
+    """The text of one row's ids: tokens taken in order already stand side by side in memory."""
+    if not len(ids):
+        return ""
+    _, offsets, data = tokens.take(ids).buffers()
+    return str(memoryview(data)[: np.frombuffer(offsets, np.int64)[len(ids)]], "utf-8", "replace")
 
 
 def document_token_ids(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
