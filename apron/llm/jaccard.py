@@ -13,6 +13,8 @@ leader of its own, and are compared by differences alone. Lists shrink with ever
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,26 +25,26 @@ from apron.llm import words as W
 from apron.llm.components import components
 from apron.llm.saved import saved
 
+#: Words of a shingle, and the similarity at which sets link: 100 * shared >= PERCENT * united.
 SHINGLE = 3
-#: Sets link when 100 * shared >= PERCENT * united.
 PERCENT = 90
 #: Sets of a list that are compared with each other at once; longer lists are compared by their leader first.
 ALL_PAIRS = 64
 _ID_SLOTS = 1 << 20
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts and the text of each, by text and hash."""
     data, offsets = W.buffer(texts)
     data = W.lower(data)
     starts, ends, owner = W.spans(data, offsets, W.NOT_SPACE)
     hashes = W.word_hashes(data, starts, ends)
-    first = W.windows(owner, SHINGLE)
+    first = W.windows(owner, size)
     counts = np.bincount(owner, minlength=len(texts))
     begins = np.cumsum(counts) - counts
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
+    short = np.flatnonzero((counts > 0) & (counts < size))
     shingle = np.concatenate(
-        [W.range_hashes(hashes, first, first + SHINGLE), W.range_hashes(hashes, begins[short], begins[short] + counts[short])]
+        [W.range_hashes(hashes, first, first + size), W.range_hashes(hashes, begins[short], begins[short] + counts[short])]
     )
     text = np.concatenate([owner[first], short])
     order = np.lexsort((shingle, text))
@@ -52,34 +54,39 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return shingle[new], text[new]
 
 
-def _levels(most: int) -> np.ndarray:
-    """Upper bounds of set sizes by level, each half as large again as the one before."""
+def _levels(most: int, percent: int) -> np.ndarray:
+    """Upper bounds of set sizes by level, each larger than the one before by half, below 90 % by a quarter.
+
+    Linked sets are never more than one level apart. Less similar sets need more blocks, and
+    narrow levels keep these from being empty.
+    """
     bounds = [1]
     while bounds[-1] <= most:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 3 // 2))
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * 3 // 2 if percent >= 90 else bounds[-1] * 5 // 4))
     return np.array(bounds)
 
 
-def _index(texts: pa.Array) -> list:
+def _index(texts: pa.Array, size: int, percent: int) -> list:
     """The hashes of every set's blocks.
 
     A set is cut for its own level, and for the level below if a set there can link with it.
-    Sets linked at a level with sizes below `bound` differ in at most (bound - 1) / 9 shingles.
+    Sets linked at a level with sizes below `bound` differ in at most
+    (bound - 1) * (100 - percent) / percent shingles.
     Empty blocks would list sets that have nothing in common. So there are two more blocks for
     each empty one that a set may leave out, and linked sets still agree on one that both list.
     """
-    shingle, text = _shingles(texts)
+    shingle, text = _shingles(texts, size)
     sizes = np.bincount(text, minlength=len(texts))
-    bounds = _levels(int(sizes.max(initial=0)))
+    bounds = _levels(int(sizes.max(initial=0)), percent)
     level = np.searchsorted(bounds, sizes, "right")
     found = []
     for below in (0, 1):
         bound = bounds[np.maximum(level - below, 0)]
         used = (sizes > 0) & (level >= below)
         if below:
-            used &= PERCENT * sizes <= 100 * (bound - 1)
-        blocks = (bound - 1) * (100 - PERCENT) // PERCENT + 1
-        spare = np.where(blocks < 8, 0, 1 + blocks // 40)
+            used &= percent * sizes <= 100 * (bound - 1)
+        blocks = (bound - 1) * (100 - percent) // percent + 1
+        spare = np.where(blocks < 8, 0, 1 + blocks * (100 - percent) ** 2 // 4000)
         blocks = np.where(used, blocks + 2 * spare, 0)
         begin = np.cumsum(blocks) - blocks
         inside = used[text]
@@ -100,12 +107,12 @@ def _index(texts: pa.Array) -> list:
     return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(block.view(np.int64)))]
 
 
-def _sizes(texts: pa.Array) -> list:
-    return [np.bincount(_shingles(texts)[1], minlength=len(texts)).astype(np.int64)]
+def _sizes(texts: pa.Array, size: int) -> list:
+    return [np.bincount(_shingles(texts, size)[1], minlength=len(texts)).astype(np.int64)]
 
 
-def _sets(texts: pa.Array) -> list:
-    shingle, text = _shingles(texts)
+def _sets(texts: pa.Array, size: int) -> list:
+    shingle, text = _shingles(texts, size)
     offsets = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(texts)))])
     return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingle.view(np.int64)))]
 
@@ -127,13 +134,13 @@ def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.select("id", "text", slot).mapInArrow(run, T.StructType([docs.schema["id"], docs.schema["text"]]))
 
 
-def _linked(size: str, other: str, different: Column) -> Column:
-    """Does 100 * shared >= PERCENT * united hold for two sets with this many different shingles."""
+def _linked(size: str, other: str, different: Column, percent: int) -> Column:
+    """Does 100 * shared >= percent * united hold for two sets with this many different shingles."""
     both = F.col(size) + F.col(other)
-    return 100 * (both - different) >= PERCENT * (both + different)
+    return 100 * (both - different) >= percent * (both + different)
 
 
-def _first_answers(rows: DataFrame, docs: DataFrame) -> DataFrame:
+def _first_answers(rows: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """Compare every set of an index list with the list's leader: the set most often listed with others."""
     lists = rows.groupBy("block").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n"))
     # A table of its own, so that Spark can split the join where one list holds many sets.
@@ -144,7 +151,7 @@ def _first_answers(rows: DataFrame, docs: DataFrame) -> DataFrame:
     leaders = listed.join(weight, "id").groupBy("block").agg(best)
     pairs = saved(listed.join(leaders, "block").where("id <> leader").select("leader", "id").distinct())
     involved = _rows_of(docs, pairs.select("id").union(pairs.select("leader")).distinct())
-    sets = W.map_texts(involved, _sets, "shingles array<long>", ["id"])
+    sets = W.map_texts(involved, partial(_sets, size=size), "shingles array<long>", ["id"])
     lead = sets.toDF("leader", "lead")
     return pairs.join(sets, "id").join(lead, "leader").select(
         F.col("leader").alias("list"),
@@ -157,25 +164,25 @@ def _first_answers(rows: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _next_lists(answers: DataFrame) -> DataFrame:
+def _next_lists(answers: DataFrame, percent: int) -> DataFrame:
     """Lists of sets that share a difference from their leader and can still link: (list, token, id, short).
 
     Of two linked sets, one of them not linked with the leader, the one with fewer differences
-    has a shared one among its first `short` and the other among its first n / 9 + 1, in any
-    order of all shingles. Shingles that the leader lacks come first: fewer sets share them.
+    has a shared one among its first `short` and the other among its first
+    n * (100 - percent) / percent + 1, in any order of all shingles. Shingles that the leader lacks come first: fewer sets share them.
     """
     open_lists = answers.where("not linked").select("list").distinct()
     different = F.size("more") + F.size("less")
-    slack = (100.0 - PERCENT) / (100 + PERCENT)
+    slack = (100.0 - percent) / (100 + percent)
     # Shared differences that a partner needs at least, if it has as many differences or more.
     after_link = F.floor((different + slack * (F.col("n_leader") - F.col("n"))) / 2 + 1e-9) + 1
     no_link = F.greatest(
-        F.ceil(different - F.col("n") * (100 - PERCENT) / (2.0 * PERCENT) - 1e-9),
-        F.ceil((different + slack * (F.col("n_leader") - F.col("n") * 100 / PERCENT)) / 2 - 1e-9),
+        F.ceil(different - F.col("n") * (100 - percent) / (2.0 * percent) - 1e-9),
+        F.ceil((different + slack * (F.col("n_leader") - F.col("n") * 100 / percent)) / 2 - 1e-9),
     )
     needed = F.greatest(F.lit(1), F.when(F.col("linked"), after_link).otherwise(no_link))
     tokens = F.concat(F.array_sort("more"), F.array_sort("less"))
-    longest = F.floor(F.col("n") * (100 - PERCENT) / PERCENT).cast("int") + 1
+    longest = F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1
     return (
         answers.join(open_lists, "list")
         .select("list", "id", "n", different.alias("different"), (different - needed + 1).alias("first"), F.posexplode(F.slice(tokens, 1, longest)).alias("at", "token"))
@@ -183,13 +190,13 @@ def _next_lists(answers: DataFrame) -> DataFrame:
     )
 
 
-def _further_answers(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _further_answers(answers: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Links within the next lists that are short, and answers of the others.
 
     A list of up to ALL_PAIRS sets is finished at once, each set with all others. A longer one
     gets the leader nearest to the old one.
     """
-    entries = saved(_next_lists(answers))
+    entries = saved(_next_lists(answers, percent))
     lists = saved(
         entries.groupBy("list", "token")
         .agg(
@@ -221,7 +228,7 @@ def _further_answers(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     links = (
         both.join(of, ["list", "id"]).join(lead, ["list", "leader"])
-        .where(_linked("n", "n_leader", F.size(more) + F.size(less)))
+        .where(_linked("n", "n_leader", F.size(more) + F.size(less), percent))
         .select("leader", "id")
     )
     large = lists.where(F.col("size") > ALL_PAIRS).select("list", "token", "leader", "next")
@@ -230,40 +237,46 @@ def _further_answers(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
         pairs.select("list", "next", "leader", "id").join(of, ["list", "id"]).join(lead, ["list", "leader"])
         .select(F.col("next").alias("list"), "id", "leader", "n", "n_leader", more.alias("more"), less.alias("less"))
     )
-    return saved(links), _decided(further)
+    return saved(links), _decided(further, percent)
 
 
-def _decided(answers: DataFrame) -> DataFrame:
-    return saved(answers.withColumn("linked", _linked("n", "n_leader", F.size("more") + F.size("less"))))
+def _decided(answers: DataFrame, percent: int) -> DataFrame:
+    return saved(answers.withColumn("linked", _linked("n", "n_leader", F.size("more") + F.size("less"), percent)))
 
 
-def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_sets(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT
+) -> DataFrame:
     """(`key`, n_shingles, component_id), one row per input row.
 
-    A text's set holds its distinct 3-word shingles, lower-cased; a text of one or two words
-    has one shingle, an empty or null text none. Sets link when they share 90 % of their
-    union, and `component_id` is the smallest key reachable over links. Texts without a
+    A text's set holds its distinct shingles of `shingle` words, lower-cased; a shorter text has
+    one shingle, an empty or null text none. Sets link when they share `percent` % (80 to 100) of
+    their union, and `component_id` is the smallest key reachable over links. Texts without a
     shingle, and rows without a key, link with nothing. Rows of one key share its component.
     """
+    if not 80 <= percent <= 100:
+        raise ValueError(f"percent is {percent}, not 80 to 100")
     named = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    sized = W.map_texts(named, _sizes, "n_shingles long", ["id"])
+    sized = W.map_texts(named, partial(_sizes, size=shingle), "n_shingles long", ["id"])
     rows = (
-        W.map_texts(named.where("id is not null"), _index, "blocks array<long>", ["id"])
+        W.map_texts(named.where("id is not null"), partial(_index, size=shingle, percent=percent), "blocks array<long>", ["id"])
         .select("id", F.explode("blocks").alias("block"))
     )
-    answers = _decided(_first_answers(rows, named.where("id is not null")))
+    answers = _decided(_first_answers(rows, named.where("id is not null"), shingle), percent)
     links = answers.where("linked").select(F.col("leader").alias("a"), F.col("id").alias("b"))
     while answers.where("not linked").take(1):
-        within, answers = _further_answers(answers)
+        within, answers = _further_answers(answers, percent)
         links = links.union(within).union(answers.where("linked").select("leader", "id"))
     return sized.join(components(links), "id", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_of_each(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT
+) -> DataFrame:
     """The rows of `docs` whose key is the smallest of its component, with all columns."""
-    found = similar_sets(docs, key, text)
+    found = similar_sets(docs, key, text, shingle, percent)
     others = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("__key")).distinct()
     return docs.join(others, docs[key] == others["__key"], "left_anti")
 

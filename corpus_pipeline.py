@@ -19,8 +19,8 @@ def _quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame
 
 
 def _near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of equal or nearly equal ones."""
-    return jaccard.keep_one_of_each(docs)
+    """One document of each group that shares at least 80 % of its 5-word shingles from copy to copy."""
+    return jaccard.keep_one_of_each(docs, shingle=5, percent=80)
 
 
 def _benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from apron.llm import jaccard
 from apron.llm.components import components
 
 
-def shingles(text):
+def shingles(text, size=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-    return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
 def smallest_reachable(ids, links):
@@ -41,18 +42,18 @@ def family(picks, size, copies, edits):
     return [" ".join(words) for words in texts]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_components_equal_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed, size, percent", [(1, 3, 90), (2, 3, 90), (3, 5, 80)])
+def test_components_equal_all_pairs(spark, seed, size, percent):
     picks = random.Random(seed)
     texts = [None, "", " ", "One", "one", "one two", "ONE TWO", "a b c", "a b c d"]
-    for size, copies, edits in ((150, 60, 6), (60, 50, 4), (400, 30, 16), (25, 40, 2), (10, 20, 1), (9, 20, 1), (2000, 6, 40)):
-        texts += family(picks, size, copies, edits)
+    for length, copies, edits in ((150, 60, 6), (60, 50, 4), (400, 30, 16), (25, 40, 2), (10, 20, 1), (9, 20, 1), (2000, 6, 40)):
+        texts += family(picks, length, copies, edits)
     picks.shuffle(texts)
     docs = spark.createDataFrame([(10 * i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, blocks string")
-    found = {r.doc_id: r for r in jaccard.similar_sets(docs.repartition(4)).collect()}
-    sets = {10 * i: shingles(t) for i, t in enumerate(texts)}
+    found = {r.doc_id: r for r in jaccard.similar_sets(docs.repartition(4), shingle=size, percent=percent).collect()}
+    sets = {10 * i: shingles(t, size) for i, t in enumerate(texts)}
     ids = [i for i in sets if sets[i]]
-    links = [(a, b) for a in ids for b in ids if a < b and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in ids for b in ids if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     expected = smallest_reachable(sets, links)
     assert len(found) == len(texts) and len(links) > 300
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(s), expected[i]) for i, s in sets.items()}
@@ -63,6 +64,13 @@ def test_keeps_one_row_of_each_component(spark):
     assert sorted(str(r.doc_id) for r in jaccard.keep_one_of_each(docs).collect()) == ["2", "4", "5", "None"]
 
 
+def test_pipeline_drops_copies_with_a_fifth_added(spark):
+    words = [f"w{i}" for i in range(120)]
+    docs = spark.createDataFrame([(1, " ".join(words[:100])), (2, " ".join(words))], "doc_id long, text string")
+    assert [r.doc_id for r in dict(corpus_pipeline.STAGES)["near duplicates"](spark, docs, "").collect()] == [1]
+    assert jaccard.keep_one_of_each(docs).count() == 2
+
+
 def test_chains_and_stars_of_links(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(50, 50), (29, 60)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
