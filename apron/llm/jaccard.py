@@ -165,7 +165,7 @@ def _first_answers(rows: DataFrame, docs: DataFrame, size: int) -> DataFrame:
 
 
 def _next_lists(answers: DataFrame, percent: int) -> DataFrame:
-    """Lists of sets that share a difference from their leader and can still link: (list, token, id, short).
+    """Lists of sets that share a difference from their leader and can still link: (list, token, lacked, id, short).
 
     Of two linked sets, one of them not linked with the leader, the one with fewer differences
     has a shared one among its first `short` and the other among its first
@@ -185,8 +185,14 @@ def _next_lists(answers: DataFrame, percent: int) -> DataFrame:
     longest = F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1
     return (
         answers.join(open_lists, "list")
-        .select("list", "id", "n", different.alias("different"), (different - needed + 1).alias("first"), F.posexplode(F.slice(tokens, 1, longest)).alias("at", "token"))
-        .select("list", "id", "token", "different", (F.col("at") < F.col("first")).alias("short"))
+        .select(
+            "list", "id", different.alias("different"), F.size("more").alias("n_more"), (different - needed + 1).alias("first"),
+            F.posexplode(F.slice(tokens, 1, longest)).alias("at", "token"),
+        )
+        .select(
+            "list", "id", "token", "different",
+            (F.col("at") < F.col("n_more")).alias("lacked"), (F.col("at") < F.col("first")).alias("short"),
+        )
     )
 
 
@@ -202,13 +208,15 @@ def _further_answers(answers: DataFrame, percent: int) -> tuple[DataFrame, DataF
         .agg(
             F.count("*").alias("size"),
             F.max("short").alias("short"),
+            F.max("lacked").alias("lacked"),
             F.min(F.struct("different", "id"))["id"].alias("leader"),
             F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"),
         )
         .where("size > 1 and short")
-        # Lists with the same members need one answer.
+        # Lists with the same members need one answer: at their first token in the order of
+        # _next_lists, as two linked sets are sure to be short only at the first one they share.
         .groupBy("list", "size", "members", "leader")
-        .agg(F.min("token").alias("token"))
+        .agg(F.coalesce(F.min(F.when(F.col("lacked"), F.col("token"))), F.min("token")).alias("token"))
         .withColumn("next", F.xxhash64("list", "token"))
     )
     entries = entries.select("list", "token", "id", "short")

@@ -59,6 +59,15 @@ def test_components_equal_all_pairs(spark, seed, size, percent):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_lists_of_the_same_sets_keep_their_links(spark):
+    """Families in which two linked sets meet only in lists that have the same members."""
+    texts = [t for seed in (20002440, 50005712) for t in family(random.Random(seed), 60, 6, 4)]
+    sets = {i: shingles(t) for i, t in enumerate(texts)}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    found = jaccard.similar_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == smallest_reachable(sets, links)
+
+
 def test_keeps_one_row_of_each_component(spark):
     docs = spark.createDataFrame([(3, "a b c d"), (2, "a b c d"), (None, "a b c d"), (4, None), (5, None)], "doc_id long, text string")
     assert sorted(str(r.doc_id) for r in jaccard.keep_one_of_each(docs).collect()) == ["2", "4", "5", "None"]
