@@ -30,20 +30,58 @@ def warc_record(url: Column, record_id: Column, body: Column) -> Column:
     ).cast("binary")
 
 
-def record_digests(records: DataFrame, file: str = "file", order: str = "record_id", record: str = "record") -> DataFrame:
-    """(file, offset, length, digest) of records that stand in their file by `order`.
-
-    The bytes are hashed before any shuffle. Records without a file are one file of their own;
-    repeated records keep their own places.
-    """
-    hashed = records.select(
+def _hashed(records: DataFrame, file: str, order: str, record: str) -> DataFrame:
+    """(file, record_id, length, digest): the bytes are hashed before any shuffle."""
+    return records.select(
         F.coalesce(F.col(file).cast("string"), F.lit("")).alias("file"),
-        F.col(order).alias("order"),
+        F.col(order).alias("record_id"),
         F.length(record).cast("long").alias("length"),
         F.sha2(record, 256).alias("digest"),
     )
-    before = Window.partitionBy("file").orderBy("order", "digest").rowsBetween(Window.unboundedPreceding, -1)
-    return hashed.select("file", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length", "digest")
+
+
+def _lengths_before() -> Column:
+    """Bytes of all records that stand before a record in its file."""
+    before = Window.partitionBy("file").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("length").over(before), F.lit(0))
+
+
+def record_digests(records: DataFrame, file: str = "file", order: str = "record_id", record: str = "record") -> DataFrame:
+    """(file, record_id, offset, length, digest) of records that stand in their file by `order`, their `record_id`.
+
+    Records without a file are one file of their own; repeated records keep their own places.
+    """
+    return _hashed(records, file, order, record).select("file", "record_id", _lengths_before().alias("offset"), "length", "digest")
+
+
+def _placed(records: DataFrame, places: DataFrame, by: list[str]) -> DataFrame:
+    """`records` with the offset of the place that agrees in `by`, null if none is left for them."""
+    groups = Window.partitionBy(*by)
+    numbered = records.withColumn("number", F.row_number().over(groups.orderBy("digest")))
+    free = places.withColumn("number", F.row_number().over(groups.orderBy("digest", "offset")))
+    free = free.select("offset", *[F.col(c).alias(f"place_{c}") for c in [*by, "number"]])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"place_{c}")) for c in [*by, "number"]])
+    return numbered.join(free, same, "left").select("file", "record_id", "offset", "length", "digest")
+
+
+def copy_digests(
+    copy: DataFrame, digests: DataFrame, file: str = "file", order: str = "record_id", record: str = "record"
+) -> DataFrame:
+    """Digests of a copy's records, each at the offset that the original's `digests` give its file and id.
+
+    So a record that is lost or has another length leaves all others in their places. Of
+    records that repeat an id, intact ones are placed first. Records that the original lacks
+    stand after the end of its file.
+    """
+    exact = saved(_placed(_hashed(copy, file, order, record), digests, ["file", "record_id", "digest"]))
+    intact = exact.where("offset is not null")
+    free = digests.join(intact.select("file", "offset"), ["file", "offset"], "left_anti")
+    others = saved(_placed(exact.where("offset is null").drop("offset"), free, ["file", "record_id"]))
+    ends = digests.groupBy("file").agg(F.max(F.col("offset") + F.col("length")).alias("end"))
+    extra = others.where("offset is null").join(ends, "file", "left").select(
+        "file", "record_id", (F.coalesce("end", F.lit(0)) + _lengths_before()).alias("offset"), "length", "digest"
+    )
+    return saved(intact.union(others.where("offset is not null")).union(extra))
 
 
 def _parents(nodes: DataFrame, width: int) -> DataFrame:
@@ -71,7 +109,7 @@ def _different(left: DataFrame, right: DataFrame) -> DataFrame:
 def audit_copy(digests: DataFrame, copy: DataFrame) -> DataFrame:
     """Records (file, offset, status) by which a copy differs from the original.
 
-    Both sides are digests of records. Status is `changed`, `missing` from the copy or `extra`
+    `digests` are from record_digests, `copy` from copy_digests. Status is `changed`, `missing` from the copy or `extra`
     in it. Files that only one side has differ as a whole; equal or empty archives give no row.
     """
     trees = [offset_tree(digests), offset_tree(copy)]

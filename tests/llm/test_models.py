@@ -124,13 +124,28 @@ def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame(rows, "file string, record_id long, body string")
     records = pages.withColumn("record", warc.warc_record(F.lit("u"), F.col("record_id"), F.col("body")))
     digests = warc.record_digests(records)
-    places = {(r.file, r.offset) for r in digests.collect()}
     assert warc.audit_copy(digests, digests).count() == 0
-    bad = digests.withColumn("digest", F.when(F.col("offset") % 7 == 3, "0").otherwise(F.col("digest"))).where("not (file = 'f1' and offset > 200000)")
-    found = {(r.file, r.offset): r.status for r in warc.audit_copy(digests, bad).collect()}
-    lost = {p for p in places if p[0] == "f1" and p[1] > 200000}
-    changed = {p for p in places if p[1] % 7 == 3} - lost
-    assert found == dict.fromkeys(lost, "missing") | dict.fromkeys(changed, "changed") and lost and changed
+    assert warc.audit_copy(digests, warc.copy_digests(records, digests)).count() == 0
+    kind = F.col("record_id") % 50
+    cut = F.expr("substring(record, 1, length(record) - 9)")
+    changed = F.when(kind == 1, F.concat("record", F.lit(b"x"))).when(kind == 2, cut).otherwise(F.col("record"))
+    lost = (kind == 3) | ((F.col("file") == "f1") & (F.col("record_id") > 700))
+    copy = records.withColumn("record", changed).where(~F.coalesce(lost, F.lit(False)))
+    added = records.where("file = 'f2' and record_id = 50").withColumn("record_id", F.lit(5000).cast("long"))
+    # One of two records with the same id is cut short.
+    twice = records.where("file = 'f0' and record_id = 6")
+    digests = warc.record_digests(records.union(twice.withColumn("record", F.lit(b"second"))))
+    copy = copy.union(added).union(twice.withColumn("record", F.lit(b"sec")))
+    expected = {}
+    for r in digests.collect():
+        if r.record_id % 50 == 3 or r.file == "f1" and r.record_id > 700:
+            expected[r.file, r.offset] = "missing"
+        elif r.record_id % 50 in (1, 2) or r.length == 6:
+            expected[r.file, r.offset] = "changed"
+    end = max(r.offset + r.length for r in digests.where("file = 'f2'").collect())
+    found = warc.audit_copy(digests, warc.copy_digests(copy, digests)).collect()
+    assert len(found) == len(expected) + 1
+    assert {(r.file, r.offset): r.status for r in found} == expected | {("f2", end): "extra"}
     assert {r.status for r in warc.audit_copy(digests.where("false"), digests).collect()} == {"extra"}
 
 
