@@ -88,7 +88,7 @@ def fingerprint_texts(
 
     A fingerprint has two hexadecimal digits per sample. It depends on the words and their
     counts only, A-Z read as a-z, so equal texts get equal ones. Null and empty texts, and those
-    of white space alone, share a fingerprint that no other text is like.
+    of white space alone, share a fingerprint of their own.
     """
     return W.map_texts(docs, partial(_fingerprints, samples=samples), f"`{name}` string", keep, text)
 
