@@ -60,6 +60,9 @@ def _interval(matrix: np.ndarray, wanted: int) -> tuple[float, float, int]:
             low, inside = middle, above
         else:
             high = middle
+    # Away from the last eigenvalue inside, as far as no other one comes in.
+    steps = bound / 4.0 ** np.arange(1, 20)
+    low = next((low - step for step in steps if _above(matrix, low - step) == inside), low)
     return low, bound, inside
 
 

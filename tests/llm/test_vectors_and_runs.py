@@ -97,7 +97,7 @@ def test_whitened_vectors(spark):
     draw = np.random.default_rng(2)
     rows = [(i, v.tolist(), "x") for i, v in enumerate(draw.normal(size=(300, 6)) * [5, 4, 3, 2, 1, 1] + 1000)]
     rows += [(1, rows[1][1], "x"), (None, rows[2][1], None)]
-    odd = [(900, None, "x"), (901, [], "x"), (902, [1.0], "x"), (903, [1.0, None, 1, 1, 1, 1], "x"), (904, [float("nan")] * 6, "x")]
+    odd = [(900, None, "x"), (901, [], "x"), (902, [1.0], "x"), (903, [1.0, None, 1.0, 1.0, 1.0, 1.0], "x"), (904, [float("nan")] * 6, "x")]
     docs = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, vector string").repartition(5)
     fitted = whitening.fit_whitening(docs, components=4)
     found = whitening.whiten(docs, fitted, ["vec_id", "vector"])
