@@ -15,12 +15,13 @@ tables and write nothing.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apron.defaults import HISTORY_LOAD_TIME, MAX_GROWTH, SAMPLE_ROWS, delivered_name
-from apron.operators import intervals, profiling, quality
+from apron.operators import fleet, intervals, profiling, quality, revisions
 from apron.operators.mastering import deduplicate, rejects, upsert
 from apron.operators.prepare import clock_minutes as clock_minutes_of
 from apron.operators.prepare import prepare_flights as prepare
@@ -129,6 +130,21 @@ def bronze_airports_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, layout.bronze_airports)
 
 
+def csv_delivery_load(
+    spark: SparkSession, delivery_dir: str, load_time: dt.datetime = HISTORY_LOAD_TIME
+) -> DataFrame:
+    """Land ``flight_history.csv``, ``carriers.csv`` and ``airports.csv`` of a folder in Bronze; the flights as written.
+
+    The three are checked before any of them replaces what Bronze holds.
+    """
+    layout = fresh_layout(spark, "csv_delivery")
+    names = ("flight_history", "carriers", "airports")
+    deliveries = [refresh.Delivery(f"{delivery_dir.rstrip('/')}/{name}.csv", "csv") for name in names]
+    counts = refresh.land_deliveries(spark, layout, *deliveries, load_time)
+    logging.getLogger(__name__).info("landed rows: %s", counts)
+    return read_table(spark, layout.bronze_flights)
+
+
 def _loaded(spark: SparkSession, source_dir: str, name: str, gold: bool = False) -> Layout:
     """A fresh layout with Bronze flights and Silver (and Gold) built."""
     layout = fresh_layout(spark, name)
@@ -354,6 +370,28 @@ def unknown_tail_operated_flights(spark: SparkSession, source_dir: str) -> DataF
     return intervals.unknown_tail_flights(intervals.flight_intervals(_silver(spark, source_dir)))
 
 
+def ground_time_double_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported against real ground time per aircraft-day, overlapping flights and tail spellings united."""
+    return fleet.ground_time_double_count_audit(_silver(spark, source_dir), _silver_bounds(spark, source_dir))
+
+
+def aircraft_idle_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of days for which an aircraft has no ground-time row although it flew before and after."""
+    return fleet.aircraft_idle_gaps(aircraft_day_ground_time(spark, source_dir))
+
+
+def overnight_ground_time_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the fleet stands after each day's last flight, and its ground time there that night."""
+    airports = read_delivered(spark, _path(source_dir, "airports"))
+    return fleet.overnight_ground_time_by_airport(_silver(spark, source_dir), airports, _silver_bounds(spark, source_dir))
+
+
+def airline_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume, cancellations, late arrivals, delay causes and mean ground time per airline and month."""
+    carriers = read_delivered(spark, _path(source_dir, "carriers"))
+    return fleet.airline_monthly_report(_silver(spark, source_dir), carriers, _silver_bounds(spark, source_dir))
+
+
 # ---------------------------------------------------------------- daily feed checks
 
 
@@ -399,6 +437,11 @@ def missed_run_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.missed_run_days(run_dates(_feeds(spark, source_dir)))
 
 
+def correction_age_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights that successive feeds still change, add or drop, by their age in days."""
+    return revisions.correction_age_profile(deduplicate(_prepared_runs(spark, source_dir), scope=(RUN_DATE,)))
+
+
 # ---------------------------------------------------------------- one run against the historical Silver
 
 
@@ -479,10 +522,10 @@ def daily_update_run(spark: SparkSession, source_dir: str, run_date: dt.date | N
     return refresh.read_silver(spark, layout)
 
 
-def _replayed(spark: SparkSession, source_dir: str, name: str) -> Layout:
+def _replayed(spark: SparkSession, source_dir: str, name: str, missed: tuple[dt.date, ...] = ()) -> Layout:
     layout = fresh_layout(spark, name)
     daily.replay_daily_updates(
-        spark, layout, _delivery(source_dir, "flight_history"), _feeds(spark, source_dir), HISTORY_LOAD_TIME
+        spark, layout, _delivery(source_dir, "flight_history"), _feeds(spark, source_dir), HISTORY_LOAD_TIME, missed=missed
     )
     return layout
 
@@ -492,6 +535,36 @@ def daily_update_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.read_silver(spark, _replayed(spark, source_dir, "replay"))
 
 
+def missed_run_replay(spark: SparkSession, source_dir: str, missed_date: dt.date | None = None) -> DataFrame:
+    """Silver after a run (default: the first) was missed and merged only after all others."""
+    missed_date = _run_date(spark, source_dir, missed_date)
+    layout = _replayed(spark, source_dir, "missed_run", (missed_date,))
+    daily.daily_update_run(spark, layout, _feeds(spark, source_dir), missed_date, late=True)
+    return refresh.read_silver(spark, layout)
+
+
+def silver_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each flight that Silver held during the replay, and when it was current."""
+    return daily.version_history(spark, _replayed(spark, source_dir, "versions"))
+
+
+def gold_revision_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ground-time figures that each run of the replay added, changed or removed."""
+    return daily.read_gold_revisions(spark, _replayed(spark, source_dir, "revisions"))
+
+
+def correction_coverage_by_date(
+    spark: SparkSession,
+    source_dir: str,
+    correction_days: int = CORRECTION_WINDOW_DAYS,
+    feed_days: int = FEED_WINDOW_DAYS,
+) -> DataFrame:
+    """Per flight date: are its corrections complete, still to come, or lost to missed and failed runs?"""
+    layout = _replayed(spark, source_dir, "coverage")
+    silver, log = refresh.read_silver(spark, layout), daily.read_run_log(spark, layout)
+    return revisions.correction_coverage(silver, log, HISTORY_LOAD_TIME.date(), correction_days, feed_days)
+
+
 def run_log_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """The run log the replay keeps."""
     layout = _replayed(spark, source_dir, "run_log")

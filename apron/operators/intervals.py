@@ -42,8 +42,8 @@ DAY_OFFSETS = (-1, 0, 1)
 NIGHT_OFFSETS = (-1, 0)
 
 
-def flight_intervals(silver: DataFrame) -> DataFrame:
-    """One row per operated flight: its identity, ``START`` and ``END``.
+def flight_intervals(silver: DataFrame, *keep: str) -> DataFrame:
+    """One row per operated flight: its identity, ``START`` and ``END``, and the columns to ``keep``.
 
     Operated means both ``DEPARTURE_DELAY`` and ``ELAPSED_TIME`` are recorded;
     the cancelled and diverted flags are not consulted.
@@ -51,7 +51,7 @@ def flight_intervals(silver: DataFrame) -> DataFrame:
     start = (F.col("SCHEDULED_DEPARTURE_MINUTE") + F.col("DEPARTURE_DELAY")).cast("int")
     return (
         silver.where(F.col("DEPARTURE_DELAY").isNotNull() & F.col("ELAPSED_TIME").isNotNull())
-        .select(*_FLIGHT, start.alias("START"), (start + F.col("ELAPSED_TIME")).cast("int").alias("END"))
+        .select(*_FLIGHT, start.alias("START"), (start + F.col("ELAPSED_TIME")).cast("int").alias("END"), *keep)
         .where(F.col("START").isNotNull() & F.col("END").isNotNull())
     )
 
@@ -105,7 +105,8 @@ def silver_date_bounds(silver: DataFrame) -> DataFrame:
     return silver.agg(F.min(FLIGHT_DATE).alias("FIRST_DATE"), F.max(FLIGHT_DATE).alias("LAST_DATE"))
 
 
-def _bounds(silver: DataFrame, bounds) -> tuple[Column, Column]:
+def as_bounds(silver: DataFrame, bounds) -> tuple[Column, Column]:
+    """``bounds`` as columns; without any, those of ``silver``."""
     if bounds is None:
         return date_bounds(silver)
     lo, hi = bounds
@@ -122,7 +123,7 @@ def airline_minutes(silver: DataFrame, bounds=None) -> DataFrame:
     ``IN_BOUNDS`` marks dates inside the Silver date bounds. This is the
     first aggregation of the shared plan.
     """
-    lo, hi = _bounds(silver, bounds)
+    lo, hi = as_bounds(silver, bounds)
     pieces = charged_pieces(flight_intervals(silver))
     return (
         pieces.groupBy(F.col("CHARGED_DATE").alias(FLIGHT_DATE), "TAIL_NUMBER", "AIRLINE")

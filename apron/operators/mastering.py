@@ -118,6 +118,16 @@ def rejects(ranked: DataFrame) -> DataFrame:
     )
 
 
+def upsert_latest(target: DataFrame, feed: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFrame:
+    """Like ``upsert``, but a feed row replaces a target row only if it was ingested later.
+
+    So feeds may be merged in any order. One window over each key decides; a key has two rows at most.
+    """
+    both = target.withColumn("_fed", F.lit(0)).unionByName(feed.withColumn("_fed", F.lit(1)))
+    latest = Window.partitionBy(*key).orderBy(F.col(INGESTED_AT).desc_nulls_last(), "_fed")
+    return both.withColumn("_place", F.row_number().over(latest)).where("_place = 1").select(*target.columns)
+
+
 def upsert(target: DataFrame, feed: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFrame:
     """Feed rows plus every target row whose key is not in the feed.
 

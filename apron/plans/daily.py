@@ -17,15 +17,17 @@ after the last logged run.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apron.operators.intervals import ground_time
-from apron.operators.mastering import rejects, survivors, upsert
+from apron.operators.mastering import deduplicate, rejects, survivors, upsert, upsert_latest
+from apron.operators.prepare import prepare_flights
 from apron.operators.quality import CheckFailed, any_blank, missing_columns, volume_band
+from apron.operators.revisions import flight_versions, gold_changes
 from apron.plans.layout import Layout
 from apron.plans.refresh import (
     GOLD_COLUMNS,
@@ -69,8 +71,12 @@ RUN_LOG_COLUMNS = [
 ]
 RUN_LOG_STORED_COLUMNS = [*RUN_LOG_COLUMNS, "VOLUME_LOW", "VOLUME_HIGH"]
 #: A merge's log row, Silver's bounds before it, its staging folder, and whether it is still to be finished.
-MERGE_DDL = f"{RUN_LOG_DDL}, OLD_FIRST date, OLD_LAST date, STAGED string, OPEN boolean"
-MERGE_COLUMNS = [*RUN_LOG_STORED_COLUMNS, "OLD_FIRST", "OLD_LAST", "STAGED", "OPEN"]
+MERGE_DDL = f"{RUN_LOG_DDL}, OLD_FIRST date, OLD_LAST date, STAGED string, OPEN boolean, REVISED boolean"
+MERGE_COLUMNS = [*RUN_LOG_STORED_COLUMNS, "OLD_FIRST", "OLD_LAST", "STAGED", "OPEN", "REVISED"]
+REVISION_DDL = (
+    "RUN_DATE date, FLIGHT_DATE date, AIRLINE string, CHANGE string, OLD_AVAILABILITY bigint, "
+    "NEW_AVAILABILITY bigint, OLD_NIGHT_AVAILABILITY bigint, NEW_NIGHT_AVAILABILITY bigint"
+)
 CHECK_ORDER = ("SCHEMA", "KEY", "CALENDAR", "VOLUME")
 
 
@@ -193,16 +199,18 @@ def silver_bounds(spark: SparkSession, layout: Layout) -> tuple[dt.date, dt.date
 
 
 def stage_merge(
-    spark: SparkSession, layout: Layout, kept: DataFrame, feed_dates: Sequence[dt.date], tag: str
+    spark: SparkSession, layout: Layout, kept: DataFrame, feed_dates: Sequence[dt.date], tag: str, late: bool = False
 ) -> str:
     """Write Silver's future rows of the feed's dates to a staging folder and return it.
 
     The target slice is read with a literal date list (partition pruning). Keys imply
-    the date, so no row outside the slice can match the feed.
+    the date, so no row outside the slice can match the feed. In a ``late`` merge, rows that
+    were ingested after the feed's stay.
     """
     target = read_silver(spark, layout).where(F.col(FLIGHT_DATE).isin(*feed_dates))
     staging = layout.staging(f"merge-{tag}")
-    write_table(upsert(target, kept.select(*target.columns)), staging)
+    merge = upsert_latest if late else upsert
+    write_table(merge(target, kept.select(*target.columns)), staging)
     return staging
 
 
@@ -219,13 +227,15 @@ def refresh_gold_window(
     old_bounds: tuple[dt.date, dt.date] | None,
     new_bounds: tuple[dt.date, dt.date],
     tag: str = "gold",
+    before_publish: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> tuple[dt.date, dt.date]:
     """Recompute Gold for the dates a merge of ``[first, last]`` can change.
 
     Those are one day either side of the feed's dates plus any date that has
     just come inside the Silver bounds. They need Silver one more day either
     side. Gold partitions for those dates are replaced; a recomputed date with
-    no rows is emptied. Returns the recomputed range.
+    no rows is emptied. ``before_publish`` gets the old and the new rows of these
+    dates before Gold changes. Returns the recomputed range.
     """
     day = dt.timedelta(days=1)
     lo, hi = first - day, last + day
@@ -244,6 +254,8 @@ def refresh_gold_window(
     write_table(fresh.select(*GOLD_COLUMNS), staging)
     staged = read_table(spark, staging)
     old_gold = read_gold(spark, layout).where(F.col(FLIGHT_DATE).between(F.lit(lo), F.lit(hi)))
+    if before_publish is not None:
+        before_publish(old_gold, staged)
     dates = (
         staged.select(FLIGHT_DATE, F.lit(True).alias("fresh"))
         .unionByName(old_gold.select(FLIGHT_DATE, F.lit(False).alias("fresh")))
@@ -312,26 +324,36 @@ def _note_merge(spark: SparkSession, layout: Layout, merge: dict) -> None:
 
 
 def start_merge(
-    spark: SparkSession, layout: Layout, kept: DataFrame, record: RunRecord, band: tuple[float, float]
+    spark: SparkSession, layout: Layout, kept: DataFrame, record: RunRecord, band: tuple[float, float], late: bool = False
 ) -> dict:
     """Save a merge's complete result and figures. From here on it can be finished at any time."""
     old = silver_bounds(spark, layout) or (None, None)
-    staging = stage_merge(spark, layout, kept, record.feed_dates, record.run_date.isoformat())
+    staging = stage_merge(spark, layout, kept, record.feed_dates, record.run_date.isoformat(), late)
     figures = _log_row(record, band)
     merge = dict(zip(RUN_LOG_STORED_COLUMNS, figures)) | {
-        "OLD_FIRST": old[0], "OLD_LAST": old[1], "STAGED": staging.rsplit("/", 1)[1], "OPEN": True,
+        "OLD_FIRST": old[0], "OLD_LAST": old[1], "STAGED": staging.rsplit("/", 1)[1], "OPEN": True, "REVISED": False,
     }
     _note_merge(spark, layout, merge)
     return merge
 
 
 def finish_merge(spark: SparkSession, layout: Layout, merge: dict) -> None:
-    """Publish a saved merge, refresh Gold around it and log the run."""
+    """Publish a saved merge, refresh Gold around it, and log the run and what it changed in Gold."""
     publish_merge(spark, layout, layout.staged(merge["STAGED"]))
     old = (merge["OLD_FIRST"], merge["OLD_LAST"]) if merge["OLD_FIRST"] is not None else None
     new = silver_bounds(spark, layout)
     tag = merge[RUN_DATE].isoformat()
-    refresh_gold_window(spark, layout, merge["FIRST_DAY"], merge["LAST_DAY"], old, new, tag)
+
+    def log_revisions(before: DataFrame, after: DataFrame) -> None:
+        changes = gold_changes(before, after).withColumns({RUN_DATE: F.lit(merge[RUN_DATE]), "MERGE": F.lit(merge["STAGED"])})
+        overwrite_partitions(changes, layout.gold_revisions, "MERGE")
+        # After a stop from here on, Gold may hold new rows, which would compare as unchanged.
+        merge["REVISED"] = True
+        _note_merge(spark, layout, merge)
+
+    refresh_gold_window(
+        spark, layout, merge["FIRST_DAY"], merge["LAST_DAY"], old, new, tag, None if merge["REVISED"] else log_revisions
+    )
     row = spark.createDataFrame([tuple(merge[c] for c in RUN_LOG_STORED_COLUMNS)], RUN_LOG_DDL)
     overwrite_partitions(row, layout.run_log, RUN_DATE, rebalance=False)
     _note_merge(spark, layout, merge | {"OPEN": False})
@@ -409,12 +431,14 @@ def daily_update_run(
     band: tuple[float, float] | None = None,
     window_days: int = FEED_WINDOW_DAYS,
     key: Sequence[str] = FLIGHT_KEY,
+    late: bool = False,
 ) -> RunRecord:
     """One daily run against the Silver and Gold of ``layout``.
 
     ``band`` defaults to ``volume_limits``. A failing check leaves Silver and
     Gold untouched; the log row is written either way. A merge that an earlier
-    stop cut short is finished first.
+    stop cut short is finished first. A ``late`` run was missed and comes after newer
+    ones: it adds what only its feed held and leaves newer rows alone.
     """
     finish_stopped_merge(spark, layout)
     if band is None:
@@ -435,7 +459,7 @@ def daily_update_run(
         write_run_log(spark, layout, record, band)
     else:
         quarantine_feed_rejects(layout, ranked, run_date)
-        merge = start_merge(spark, layout, survivors(ranked), record, band)
+        merge = start_merge(spark, layout, survivors(ranked), record, band, late)
         finish_merge(spark, layout, merge)
         drop_staging(spark, layout.staged(merge["STAGED"]))
     drop_staging(spark, staging)
@@ -445,12 +469,29 @@ def daily_update_run(
 def initial_load(
     spark: SparkSession, layout: Layout, history: Delivery, load_time: dt.datetime
 ) -> None:
-    """Build Bronze, Silver and Gold from the historical extract unless already built."""
-    if not path_exists(spark, f"{layout.silver}/_SUCCESS"):
+    """Build Bronze, Silver and Gold from the historical extract unless already built.
+
+    What is built is noted in the layout's state. Merged runs also show that all of it is there.
+    """
+    if path_exists(spark, layout.run_log):
+        return
+    if not _is_loaded(spark, layout, "silver"):
         land_bronze(spark, history, layout.bronze_flights, load_time, REQUIRED_FLIGHT_COLUMNS)
         load_silver(spark, layout)
-    if not path_exists(spark, f"{layout.gold}/_SUCCESS"):
+        _note_load(spark, layout, "silver", load_time)
+    if not _is_loaded(spark, layout, "gold"):
         build_gold(spark, layout, export=False)
+        _note_load(spark, layout, "gold", load_time)
+
+
+def _is_loaded(spark: SparkSession, layout: Layout, layer: str) -> bool:
+    # A stop while the note is written leaves a folder without rows.
+    path = layout.load_state(layer)
+    return path_exists(spark, path) and bool(read_table(spark, path, "LOAD_TIME timestamp").take(1))
+
+
+def _note_load(spark: SparkSession, layout: Layout, layer: str, load_time: dt.datetime) -> None:
+    write_table(spark.range(1).select(F.lit(load_time).cast("timestamp").alias("LOAD_TIME")), layout.load_state(layer))
 
 
 def replay_daily_updates(
@@ -461,8 +502,9 @@ def replay_daily_updates(
     load_time: dt.datetime,
     band: tuple[float, float] | None = None,
     window_days: int = FEED_WINDOW_DAYS,
+    missed: Sequence[dt.date] = (),
 ) -> list[RunRecord]:
-    """Apply every landed run in date order to the historical Silver.
+    """Apply every landed run in date order to the historical Silver, but for ``missed`` ones.
 
     Resumes after the last logged run, so a stopped replay can simply be
     started again; with the log complete it changes nothing. The volume band
@@ -478,7 +520,32 @@ def replay_daily_updates(
     records = []
     for row in run_dates(feeds).orderBy(RUN_DATE).collect():
         run_date = row[RUN_DATE]
-        if last is not None and run_date <= last:
+        if run_date in missed or (last is not None and run_date <= last):
             continue
         records.append(daily_update_run(spark, layout, feeds, run_date, band, window_days))
     return records
+
+
+# ---------------------------------------------------------------- what changed
+
+
+def read_gold_revisions(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Every Gold figure that a merge added, changed or removed. A run merged again adds rows again."""
+    if not path_exists(spark, layout.gold_revisions):
+        return spark.createDataFrame([], REVISION_DDL)
+    revisions = read_table(spark, layout.gold_revisions, f"{REVISION_DDL}, MERGE string")
+    return revisions.drop("MERGE")
+
+
+def version_history(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Every version of each flight that Silver has held, from Bronze and the run log.
+
+    Bronze keeps the feeds as received, so versions need no storage of their own. Runs that
+    failed their checks never reached Silver and are left out.
+    """
+    initial = deduplicate(prepare_flights(read_table(spark, layout.bronze_flights))).withColumn(RUN_DATE, F.lit(None).cast("date"))
+    merged = [r[RUN_DATE] for r in read_run_log(spark, layout).where("STATUS = 'SUCCEEDED'").select(RUN_DATE).collect()]
+    if not merged:
+        return flight_versions(initial)
+    feeds = prepare_flights(read_table(spark, layout.bronze_feeds).where(F.col(RUN_DATE).isin(merged)))
+    return flight_versions(initial.unionByName(deduplicate(feeds, scope=(RUN_DATE,))))

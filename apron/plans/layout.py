@@ -72,6 +72,15 @@ class Layout:
         """State of each run's merge, partitioned by ``RUN_DATE``."""
         return self._path("state/merges")
 
+    @property
+    def gold_revisions(self) -> str:
+        """What each merge changed in Gold, partitioned by ``MERGE``."""
+        return self._path("state/gold_revisions")
+
+    def load_state(self, layer: str) -> str:
+        """Whether the initial load of a layer is done."""
+        return self._path(f"state/loads/{layer}")
+
     def staging(self, name: str) -> str:
         """A fresh staging folder for one step of one run."""
         return self.staged(f"{name}-{uuid.uuid4().hex}")

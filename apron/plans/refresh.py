@@ -73,6 +73,26 @@ def land_bronze(
     return written_rows(spark, target)
 
 
+def land_deliveries(
+    spark: SparkSession,
+    layout: Layout,
+    flights: Delivery,
+    carriers: Delivery,
+    airports: Delivery,
+    load_time: dt.datetime,
+) -> dict[str, int]:
+    """Land all three delivered files in Bronze, replacing earlier copies; returns the rows of each.
+
+    A missing file or required flight column fails before anything is written.
+    """
+    targets = {"FLIGHTS": layout.bronze_flights, "CARRIERS": layout.bronze_carriers, "AIRPORTS": layout.bronze_airports}
+    rows = [bronze_rows(spark, delivery, load_time) for delivery in (flights, carriers, airports)]
+    require_columns(rows[0], REQUIRED_FLIGHT_COLUMNS)
+    for delivered, target in zip(rows, targets.values()):
+        write_table(delivered, target)
+    return {name: written_rows(spark, target) for name, target in targets.items()}
+
+
 def written_rows(spark: SparkSession, path: str) -> int:
     """Rows of a table just written; Parquet answers from its file footers."""
     return int(read_table(spark, path).count())
@@ -151,9 +171,7 @@ def full_refresh(
     load_time: dt.datetime,
 ) -> dict[str, int]:
     """Rebuild every layer from the delivered files; returns rows per layer."""
-    counts = {"BRONZE": land_bronze(spark, flights, layout.bronze_flights, load_time, REQUIRED_FLIGHT_COLUMNS)}
-    land_bronze(spark, carriers, layout.bronze_carriers, load_time)
-    land_bronze(spark, airports, layout.bronze_airports, load_time)
+    counts = {"BRONZE": land_deliveries(spark, layout, flights, carriers, airports, load_time)["FLIGHTS"]}
     counts.update(load_silver(spark, layout))
     counts["GOLD"] = build_gold(spark, layout)
     return counts

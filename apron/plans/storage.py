@@ -22,6 +22,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, such as a table of several part files."""
+    fs, hadoop_path = _fs_path(spark, path)
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def drop_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that the calling job created in this run."""
     fs, hadoop_path = _fs_path(spark, path)

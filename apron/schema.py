@@ -99,6 +99,21 @@ FLIGHT_COLUMNS: tuple[tuple[str, str], ...] = (
     ("WEATHER_DELAY", "int"),
 )
 
+# Columns of the delivered lookup files.
+CARRIER_COLUMNS: tuple[tuple[str, str], ...] = (("IATA_CODE", "string"), ("AIRLINE", "string"))
+AIRPORT_COLUMNS: tuple[tuple[str, str], ...] = (
+    ("IATA_CODE", "string"),
+    ("AIRPORT", "string"),
+    ("CITY", "string"),
+    ("STATE", "string"),
+    ("COUNTRY", "string"),
+    ("LATITUDE", "double"),
+    ("LONGITUDE", "double"),
+)
+
+# Types of all delivered columns by name.
+DELIVERED_TYPES: dict[str, str] = dict(FLIGHT_COLUMNS + CARRIER_COLUMNS + AIRPORT_COLUMNS)
+
 # Extra columns of the landed daily feed files.
 FEED_FILE = "FEED_FILE"
 RECEIVED_AT = "RECEIVED_AT"

@@ -1,6 +1,6 @@
 """Sources and sinks of the layer tables.
 
-Delivered files are read as CSV (header, inferred types) or Parquet. Layer
+Delivered files are read as CSV (types declared by column name) or Parquet. Layer
 tables are Parquet; Silver and Gold are partitioned by ``FLIGHT_DATE`` so that
 the daily update rewrites only the dates a feed touches.
 """
@@ -8,23 +8,43 @@ the daily update rewrites only the dates a feed touches.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from apron.schema import INGESTED_AT, SOURCE
+from apron.schema import DELIVERED_TYPES, INGESTED_AT, SOURCE
 
 
-def read_delivered(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read a delivered file as it is.
+#: Stands for a quoted empty field while a CSV file is read, to tell it from an empty one.
+_EMPTY_TEXT = "\0"
 
-    CSV is read with its header and inferred types, so ``0005`` becomes 5 and an
-    empty field NULL; a missing path fails the read. Parquet carries its schema.
+
+def read_delivered(
+    spark: SparkSession, path: str, file_format: str = "parquet", types: Mapping[str, str] = DELIVERED_TYPES
+) -> DataFrame:
+    """Read a delivered file as it is; a missing path fails the read. Parquet carries its schema.
+
+    ``types`` gives the types of CSV columns by name, so ``0005`` becomes 5 in an integer
+    column. The header may list columns in any order; the result has them in the order of
+    ``types``, then any others as text. An empty field is NULL and a quoted empty one is empty
+    text. Quoted text may hold quotes (doubled) and line breaks. As a record can span lines,
+    one task reads each file: deliver large tables as a folder of files. A number that can't
+    be read fails the job.
     """
-    if file_format == "csv":
-        return spark.read.csv(path, header=True, inferSchema=True)
-    return spark.read.format(file_format).load(path)
+    if file_format != "csv":
+        return spark.read.format(file_format).load(path)
+    rows = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', emptyValue=_EMPTY_TEXT)
+    given = {c.upper(): c for c in rows.columns}
+
+    def value(name: str) -> Column:
+        field = F.col(f"`{given[name]}`")
+        if types.get(name, "string") != "string":
+            return F.nullif(field, F.lit(_EMPTY_TEXT)).cast(types[name]).alias(name)
+        return F.when(field == _EMPTY_TEXT, F.lit("")).otherwise(field).alias(name if name in types else given[name])
+
+    return rows.select(*(value(c) for c in types if c in given), *(value(c) for c in given if c not in types))
 
 
 def _timestamp(value: dt.datetime | str | Column) -> Column:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from apron.plans import daily
 from apron.plans.layout import Layout
 from apron.plans.refresh import Delivery, read_silver
-from apron.plans.storage import path_exists
-from apron.schema import FEED_FILE, RUN_DATE, feed_ddl
+from apron.plans.storage import is_folder, path_exists
+from apron.schema import FEED_FILE, RUN_DATE, feed_ddl, flight_ddl
 from apron.sources.feeds import land_feed_rows, with_run_date
 from apron.sources.files import read_table
 
@@ -29,18 +29,18 @@ BATCH_ID = "BATCH_ID"
 
 
 def _feed_stream(spark: SparkSession, landing_dir: str, file_pattern: str) -> DataFrame:
-    """Feed files landing in ``landing_dir`` as a stream, one file per micro-batch, oldest first.
+    """Feed files landing in ``landing_dir`` as a stream, oldest first.
 
     The schema is declared, never inferred; ``file_pattern`` selects the feed
-    files among whatever else lands in the folder.
+    files among whatever else lands in the folder, one per micro-batch. Where it names
+    a table that is itself a folder, its part files are the stream. They hold rows of any
+    run, so all that have arrived form one micro-batch.
     """
-    return (
-        spark.readStream.schema(feed_ddl())
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", 1)
-        .option("latestFirst", False)
-        .parquet(landing_dir)
-    )
+    files = spark.readStream.schema(feed_ddl()).option("latestFirst", False)
+    table = f"{landing_dir.rstrip('/')}/{file_pattern}"
+    if "*" not in file_pattern and is_folder(spark, table):
+        return files.option("pathGlobFilter", "*.parquet").parquet(table)
+    return files.option("pathGlobFilter", file_pattern).option("maxFilesPerTrigger", 1).parquet(landing_dir)
 
 
 def feed_landing_stream(
@@ -62,8 +62,7 @@ def feed_landing_stream(
         .start(target)
     )
     query.awaitTermination()
-    landed = spark.read.parquet(target)
-    return landed.select(*[c for c in landed.columns if c != RUN_DATE])
+    return read_table(spark, target, f"{flight_ddl()}, INGESTED_AT timestamp, SOURCE string, {RUN_DATE} date").drop(RUN_DATE)
 
 
 def _arrivals_path(layout: Layout) -> str:
