@@ -137,6 +137,55 @@ def test_replay_log_has_one_row_per_run(spark, replayed):
         assert r.MERGED_ROWS == 0 or r.STATUS == "SUCCEEDED"
 
 
+def test_run_merged_late_leads_to_the_same_tables(spark, small, replayed):
+    layout, records = _layout(spark, "missed"), replayed[1]
+    missed = next(r.run_date for r in records if r.status == "SUCCEEDED")
+    feeds = _feeds(spark, small)
+    daily.replay_daily_updates(spark, layout, _history(small), feeds, LOAD_TIME, missed=[missed])
+    assert _rows(refresh.read_silver(spark, layout)) != _rows(refresh.read_silver(spark, replayed[0]))
+    assert daily.daily_update_run(spark, layout, feeds, missed, late=True).status == "SUCCEEDED"
+    for read in (refresh.read_silver, refresh.read_gold):
+        assert _rows(read(spark, layout)) == _rows(read(spark, replayed[0]))
+    log = [_rows(daily.read_run_log(spark, x)) for x in (layout, replayed[0])]
+    assert log[0] == log[1]
+
+
+def test_versions_reproduce_silver_of_any_day(spark, small, replayed):
+    layout, records = replayed
+    versions = daily.version_history(spark, layout)
+    silver = refresh.read_silver(spark, layout).drop(*LINEAGE)
+    assert _rows(versions.where("VALID_TO IS NULL").select(silver.columns)) == _rows(silver)
+    first = min(r.run_date for r in records)
+    then = versions.where((F.col("VALID_FROM") < F.lit(first)) & (F.col("VALID_TO").isNull() | (F.col("VALID_TO") >= F.lit(first))))
+    initial = deduplicate(prepare_flights(refresh.bronze_rows(spark, _history(small), LOAD_TIME)))
+    assert _rows(then.select(silver.columns)) == _rows(initial.select(silver.columns))
+
+
+def test_revisions_lead_from_the_first_gold_to_the_last(spark, small, replayed):
+    layout, records = replayed
+    initial = deduplicate(prepare_flights(refresh.bronze_rows(spark, _history(small), LOAD_TIME)))
+    gold = {(r.FLIGHT_DATE, r.AIRLINE): (r.AVAILABILITY, r.NIGHT_AVAILABILITY) for r in ground_time(initial).collect()}
+    revisions = daily.read_gold_revisions(spark, layout).orderBy(RUN_DATE).collect()
+    assert {r.RUN_DATE for r in revisions} <= {r.run_date for r in records if r.status == "SUCCEEDED"}
+    for r in revisions:
+        key, old = (r.FLIGHT_DATE, r.AIRLINE), (r.OLD_AVAILABILITY, r.OLD_NIGHT_AVAILABILITY)
+        assert gold.get(key, (None, None)) == old and (r.CHANGE == "ADDED") == (key not in gold)
+        gold[key] = (r.NEW_AVAILABILITY, r.NEW_NIGHT_AVAILABILITY)
+        if r.CHANGE == "REMOVED":
+            del gold[key]
+    assert gold == {(r.FLIGHT_DATE, r.AIRLINE): (r.AVAILABILITY, r.NIGHT_AVAILABILITY) for r in refresh.read_gold(spark, layout).collect()}
+
+
+def test_streams_read_a_feed_table_of_part_files(spark, small, scratch_dir, replayed):
+    feeds = _feeds(spark, small)
+    feeds.repartition(3).write.parquet(f"{scratch_dir}/flight_feeds.parquet")
+    landed = streaming.feed_landing_stream(spark, scratch_dir, _layout(spark, "parts-landing"), "flight_feeds.parquet")
+    assert _rows(landed) == _rows(land_feed_rows(feeds).drop(RUN_DATE))
+    layout = _layout(spark, "parts-merge")
+    silver = streaming.feed_merge_stream(spark, scratch_dir, layout, _history(small), LOAD_TIME, file_pattern="flight_feeds.parquet")
+    assert _rows(silver) == _rows(refresh.read_silver(spark, replayed[0]))
+
+
 def test_replayed_gold_equals_full_rebuild(spark, replayed):
     layout, _ = replayed
     rebuilt = ground_time(refresh.read_silver(spark, layout))
