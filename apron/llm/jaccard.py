@@ -2,13 +2,13 @@
 
 Index. The hash range is cut into blocks, more of them than two linked sets can have
 different shingles, so linked sets agree on a whole block. A block's content is an index
-list; lists of one set are skipped.
+list; lists of one set are skipped. Texts with equal sets count as one.
 
 Answers. A list can hold many sets that are close to each other, so its sets are only
 compared with one of them, its leader. What that comparison finds, the few shingles by
-which each set differs from the leader, answers the rest: two more sets can only link if
-these differences overlap, so they meet again in a list of a shared difference, with a
-leader of its own, and are compared by differences alone. Lists shrink with every round.
+which each set differs from the leader, answers the rest: two sets of a list differ by
+what only one of these differences holds. So no two sets are ever compared in full but a
+set and its leader, and sets that both link with the leader need no answer at all.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +28,11 @@ from apron.llm.saved import saved
 #: Words of a shingle, and the similarity at which sets link: 100 * shared >= PERCENT * united.
 SHINGLE = 3
 PERCENT = 90
-#: Sets of a list that are compared with each other at once; longer lists are compared by their leader first.
-ALL_PAIRS = 64
-_ID_SLOTS = 1 << 20
+#: Sets of one leader whose differences are compared in one task; more are split into parts, and each two parts meet.
+PART = 2048
+#: Shingles that at least so many sets differ by are counted as columns of a matrix, others pair by pair.
+_FREQUENT = 64
+_ID_SLOTS = 1 << 22
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +68,15 @@ def _levels(most: int, percent: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def _index(texts: pa.Array, size: int, percent: int) -> list:
-    """The hashes of every set's blocks.
+def _identities(shingle: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every text's whole set."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(shingle + np.uint64(1)), dtype=np.uint64)])
+    edges = np.searchsorted(text, np.arange(n + 1))
+    return W.mix(sums[edges[1:]] - sums[edges[:-1]] + np.diff(edges).astype(np.uint64))
+
+
+def _index(texts: pa.Array, size: int, percent: int, seen: set) -> list:
+    """Every set's identity and the hashes of its blocks; no blocks if the task has `seen` the same set.
 
     A set is cut for its own level, and for the level below if a set there can link with it.
     Sets linked at a level with sizes below `bound` differ in at most
@@ -76,6 +85,14 @@ def _index(texts: pa.Array, size: int, percent: int) -> list:
     each empty one that a set may leave out, and linked sets still agree on one that both list.
     """
     shingle, text = _shingles(texts, size)
+    identity = _identities(shingle, text, len(texts)).view(np.int64)
+    new = np.zeros(len(texts), bool)
+    for at, one in enumerate(identity.tolist()):
+        if one not in seen:
+            seen.add(one)
+            new[at] = True
+    inside = new[text]
+    shingle, text = shingle[inside], text[inside]
     sizes = np.bincount(text, minlength=len(texts))
     bounds = _levels(int(sizes.max(initial=0)), percent)
     level = np.searchsorted(bounds, sizes, "right")
@@ -104,17 +121,19 @@ def _index(texts: pa.Array, size: int, percent: int) -> list:
     of, block = (np.concatenate(x) for x in zip(*found))
     block = block[np.argsort(of, kind="stable")]
     offsets = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(texts)))])
-    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(block.view(np.int64)))]
+    return [identity, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(block.view(np.int64)))]
 
 
 def _sizes(texts: pa.Array, size: int) -> list:
-    return [np.bincount(_shingles(texts, size)[1], minlength=len(texts)).astype(np.int64)]
+    shingle, text = _shingles(texts, size)
+    return [np.bincount(text, minlength=len(texts)).astype(np.int64), _identities(shingle, text, len(texts)).view(np.int64)]
 
 
 def _sets(texts: pa.Array, size: int) -> list:
     shingle, text = _shingles(texts, size)
     offsets = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(texts)))])
-    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingle.view(np.int64)))]
+    own = _identities(shingle, text, len(texts)).view(np.int64)
+    return [own, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingle.view(np.int64)))]
 
 
 def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -134,122 +153,110 @@ def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.select("id", "text", slot).mapInArrow(run, T.StructType([docs.schema["id"], docs.schema["text"]]))
 
 
-def _linked(size: str, other: str, different: Column, percent: int) -> Column:
-    """Does 100 * shared >= percent * united hold for two sets with this many different shingles."""
-    both = F.col(size) + F.col(other)
-    return 100 * (both - different) >= percent * (both + different)
-
-
-def _first_answers(rows: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """Compare every set of an index list with the list's leader: the set most often listed with others."""
-    lists = rows.groupBy("block").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n"))
-    # A table of its own, so that Spark can split the join where one list holds many sets.
-    lists = saved(lists.where("least <> most").select("block", "n"))
-    listed = saved(rows.join(lists, "block"))
-    weight = listed.groupBy("id").agg(F.sum("n").alias("weight"))
-    best = F.max_by("id", F.struct("weight", -F.col("id"))).alias("leader")
-    leaders = listed.join(weight, "id").groupBy("block").agg(best)
-    pairs = saved(listed.join(leaders, "block").where("id <> leader").select("leader", "id").distinct())
-    involved = _rows_of(docs, pairs.select("id").union(pairs.select("leader")).distinct())
-    sets = W.map_texts(involved, partial(_sets, size=size), "shingles array<long>", ["id"])
-    lead = sets.toDF("leader", "lead")
-    return pairs.join(sets, "id").join(lead, "leader").select(
-        F.col("leader").alias("list"),
-        "id",
-        F.col("leader"),
-        F.size("shingles").alias("n"),
-        F.size("lead").alias("n_leader"),
-        F.array_except("shingles", "lead").alias("more"),
-        F.array_except("lead", "shingles").alias("less"),
-    )
+def _linked(sizes, different, percent: int):
+    """Does 100 * shared >= percent * united hold for two sets with these sizes in all and this many different shingles."""
+    return 100 * (sizes - different) >= percent * (sizes + different)
 
 
-def _next_lists(answers: DataFrame, percent: int) -> DataFrame:
-    """Lists of sets that share a difference from their leader and can still link: (list, token, lacked, id, short).
+def _answers(rows: DataFrame, sized: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Compare every set of an index list with the list's leader, its smallest identity.
 
-    Of two linked sets, one of them not linked with the leader, the one with fewer differences
-    has a shared one among its first `short` and the other among its first
-    n * (100 - percent) / percent + 1, in any order of all shingles. Shingles that the leader lacks come first: fewer sets share them.
+    (leader, set, n, different, linked), where `different` holds the shingles that only one of the two has.
     """
-    open_lists = answers.where("not linked").select("list").distinct()
-    different = F.size("more") + F.size("less")
-    slack = (100.0 - percent) / (100 + percent)
-    # Shared differences that a partner needs at least, if it has as many differences or more.
-    after_link = F.floor((different + slack * (F.col("n_leader") - F.col("n"))) / 2 + 1e-9) + 1
-    no_link = F.greatest(
-        F.ceil(different - F.col("n") * (100 - percent) / (2.0 * percent) - 1e-9),
-        F.ceil((different + slack * (F.col("n_leader") - F.col("n") * 100 / percent)) / 2 - 1e-9),
+    listed = Window.partitionBy("block").orderBy("set")
+    pairs = saved(
+        rows.withColumn("leader", F.first("set").over(listed)).where("set <> leader").select("leader", "set").distinct()
     )
-    needed = F.greatest(F.lit(1), F.when(F.col("linked"), after_link).otherwise(no_link))
-    tokens = F.concat(F.array_sort("more"), F.array_sort("less"))
-    longest = F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1
-    return (
-        answers.join(open_lists, "list")
-        .select(
-            "list", "id", different.alias("different"), F.size("more").alias("n_more"), (different - needed + 1).alias("first"),
-            F.posexplode(F.slice(tokens, 1, longest)).alias("at", "token"),
-        )
-        .select(
-            "list", "id", "token", "different",
-            (F.col("at") < F.col("n_more")).alias("lacked"), (F.col("at") < F.col("first")).alias("short"),
-        )
+    involved = pairs.select("set").union(pairs.select("leader")).distinct()
+    # One text for each set.
+    chosen = saved(sized.join(involved, "set").groupBy("set").agg(F.min("id").alias("id")))
+    sets = W.map_texts(_rows_of(docs, chosen), partial(_sets, size=size), "own_set long, shingles array<long>", ["id"])
+    sets = sets.join(chosen, "id").where("own_set = set").groupBy("set").agg(F.any_value("shingles").alias("shingles"))
+    lead = sets.toDF("leader", "lead")
+    return saved(
+        pairs.join(sets, "set").join(lead, "leader").select(
+            "leader",
+            "set",
+            F.size("shingles").cast("long").alias("n"),
+            F.concat(F.array_except("shingles", "lead"), F.array_except("lead", "shingles")).alias("different"),
+            (F.size("shingles") + F.size("lead")).alias("sizes"),
+        ).withColumn("linked", _linked(F.col("sizes"), F.size("different"), percent)).drop("sizes")
     )
 
 
-def _further_answers(answers: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links within the next lists that are short, and answers of the others.
-
-    A list of up to ALL_PAIRS sets is finished at once, each set with all others. A longer one
-    gets the leader nearest to the old one.
-    """
-    entries = saved(_next_lists(answers, percent))
-    lists = saved(
-        entries.groupBy("list", "token")
-        .agg(
-            F.count("*").alias("size"),
-            F.max("short").alias("short"),
-            F.max("lacked").alias("lacked"),
-            F.min(F.struct("different", "id"))["id"].alias("leader"),
-            F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"),
-        )
-        .where("size > 1 and short")
-        # Lists with the same members need one answer: at their first token in the order of
-        # _next_lists, as two linked sets are sure to be short only at the first one they share.
-        .groupBy("list", "size", "members", "leader")
-        .agg(F.coalesce(F.min(F.when(F.col("lacked"), F.col("token"))), F.min("token")).alias("token"))
-        .withColumn("next", F.xxhash64("list", "token"))
-    )
-    entries = entries.select("list", "token", "id", "short")
-    of = answers.select("list", "id", "n", "more", "less")
-    lead = of.toDF("list", "leader", "n_leader", "lead_more", "lead_less")
-    # Differences between two sets, from both sets' differences from the old leader.
-    more = F.concat(F.array_except("more", "lead_more"), F.array_except("lead_less", "less"))
-    less = F.concat(F.array_except("lead_more", "more"), F.array_except("less", "lead_less"))
-
-    small = entries.join(lists.where(F.col("size") <= ALL_PAIRS).select("list", "token"), ["list", "token"])
-    other = small.toDF("list", "token", "leader", "lead_short")
-    both = (
-        small.join(other, ["list", "token"])
-        .where("id > leader and (short or lead_short)")
-        .groupBy("id", "leader")
-        .agg(F.min("list").alias("list"))
-    )
-    links = (
-        both.join(of, ["list", "id"]).join(lead, ["list", "leader"])
-        .where(_linked("n", "n_leader", F.size(more) + F.size(less), percent))
-        .select("leader", "id")
-    )
-    large = lists.where(F.col("size") > ALL_PAIRS).select("list", "token", "leader", "next")
-    pairs = entries.join(large, ["list", "token"]).where("id <> leader")
-    further = (
-        pairs.select("list", "next", "leader", "id").join(of, ["list", "id"]).join(lead, ["list", "leader"])
-        .select(F.col("next").alias("list"), "id", "leader", "n", "n_leader", more.alias("more"), less.alias("less"))
+def _shared(row: np.ndarray, token: np.ndarray, asking: np.ndarray, n: int) -> np.ndarray:
+    """How many tokens each `asking` row has in common with each of n rows; (row, token) lists the tokens that rows share."""
+    place = np.full(n, -1)
+    place[asking] = np.arange(len(asking))
+    found = np.zeros((len(asking), n), np.float32)
+    order = np.argsort(token, kind="stable")
+    row, token = row[order], token[order]
+    begin = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+    count = np.diff(np.append(begin, len(token)))
+    column = np.repeat(np.arange(len(begin)), count)
+    frequent = count >= _FREQUENT
+    number = np.cumsum(frequent) - 1
+    for low in range(0, int(frequent.sum()), 1024):
+        inside = frequent[column] & (number[column] >= low) & (number[column] < low + 1024)
+        has = np.zeros((n, 1024), np.float32)
+        has[row[inside], number[column[inside]] - low] = 1
+        found += has[asking] @ has.T
+    # Every entry of a rare token meets the token's other entries.
+    rare = np.flatnonzero(~frequent[column] & (place[row] >= 0))
+    times = count[column[rare]]
+    one = np.repeat(rare, times)
+    other = np.repeat(begin[column[rare]] - (np.cumsum(times) - times), times) + np.arange(len(one))
+    cells = np.bincount(place[row[one]] * n + row[other], minlength=found.size)
+    return found + cells.reshape(found.shape)
+
+
+def _group_links(group: pa.Table, percent: int) -> pa.Table:
+    """Links that connect what is linked among the sets of one leader; at most one for each set that the leader doesn't link with."""
+    ids, n, linked = (group.column(c).to_numpy() for c in ("set", "n", "linked"))
+    lists = group.column("different").combine_chunks()
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    _, token, times = np.unique(lists.flatten().to_numpy(zero_copy_only=False), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(ids)), sizes)
+    common = times[token] > 1
+    row, token = row[common], token[common]
+    # A partner lacks at least the differences that no other set has.
+    alone = sizes - np.bincount(row, minlength=len(ids))
+    asking = np.flatnonzero(~linked & (alone * percent <= n * (100 - percent)))
+    near = np.zeros((0, len(ids)), bool)
+    if len(asking):
+        different = sizes[asking, None] + sizes - 2 * _shared(row, token, asking, len(ids))
+        near = _linked(n[asking, None] + n, different, percent)
+    # Every set takes the smallest number among its partners, until none changes. The leader joins those it links with.
+    joined = np.arange(len(ids))
+    while True:
+        least = np.minimum(joined[asking], np.where(near, joined, len(ids)).min(1, initial=len(ids)))
+        moved = np.minimum(joined, np.where(near, least[:, None], len(ids)).min(0, initial=len(ids)))
+        moved[asking] = np.minimum(moved[asking], least)
+        moved[linked] = moved[linked].min(initial=len(ids))
+        moved = np.minimum(moved, moved[moved])
+        if (moved == joined).all():
+            break
+        joined = moved
+    # One link for all sets that the leader links with.
+    told = np.concatenate([np.flatnonzero(~linked), np.flatnonzero(linked)[:1]])
+    told = told[joined[told] != told]
+    return pa.table({"a": ids[joined[told]], "b": ids[told]})
+
+
+def _further_links(answers: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) among sets of one leader, of which the leader links with one at most."""
+    groups = answers.groupBy("leader").agg(F.count("*").alias("size"), F.count_if(~F.col("linked")).alias("open"))
+    groups = groups.where("size > 1 and open > 0").select("leader", F.ceil(F.col("size") / PART).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("set"), "parts").cast("int")
+    # With more than one part, each set goes to all pairs of parts that hold its own.
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
+    placed = (
+        answers.join(groups, "leader")
+        .withColumn("part", part)
+        .withColumn("other", F.explode(others))
+        .select("leader", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set", "n", "different", "linked")
     )
-    return saved(links), _decided(further, percent)
-
-
-def _decided(answers: DataFrame, percent: int) -> DataFrame:
-    return saved(answers.withColumn("linked", _linked("n", "n_leader", F.size("more") + F.size("less"), percent)))
+    return placed.groupBy("leader", "low", "high").applyInArrow(lambda group: _group_links(group, percent), "a long, b long")
 
 
 def similar_sets(
@@ -265,18 +272,22 @@ def similar_sets(
     if not 80 <= percent <= 100:
         raise ValueError(f"percent is {percent}, not 80 to 100")
     named = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    sized = W.map_texts(named, partial(_sizes, size=shingle), "n_shingles long", ["id"])
-    rows = (
-        W.map_texts(named.where("id is not null"), partial(_index, size=shingle, percent=percent), "blocks array<long>", ["id"])
-        .select("id", F.explode("blocks").alias("block"))
-    )
-    answers = _decided(_first_answers(rows, named.where("id is not null"), shingle), percent)
-    links = answers.where("linked").select(F.col("leader").alias("a"), F.col("id").alias("b"))
-    while answers.where("not linked").take(1):
-        within, answers = _further_answers(answers, percent)
-        links = links.union(within).union(answers.where("linked").select("leader", "id"))
-    return sized.join(components(links), "id", "left").select(
-        F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id")
+    sized = saved(W.map_texts(named, partial(_sizes, size=shingle), "n_shingles long, set long", ["id"]))
+    keyed, sets = named.where("id is not null"), sized.where("id is not null and n_shingles > 0")
+    index = partial(_index, size=shingle, percent=percent, seen=set())
+    rows = W.map_texts(keyed, index, "set long, blocks array<long>", []).select("set", F.explode("blocks").alias("block"))
+    answers = _answers(rows, sets, keyed, shingle, percent)
+    links = answers.where("linked").select(F.col("leader").alias("a"), F.col("set").alias("b"))
+    repeated = sets.groupBy("id").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a <> b").select("id", "a")
+    of_one_key = sets.join(repeated, "id").select("a", F.col("set").alias("b"))
+    joined = components(links.union(_further_links(answers, percent)).union(of_one_key)).toDF("set", "joined")
+    # The smallest key of each component; sets without links are components of their own.
+    member = sets.join(joined, "set", "left").select("set", "id", F.coalesce("joined", "set").alias("joined"))
+    least = member.groupBy("joined").agg(F.min("id").alias("component_id"))
+    component = member.select("set", "joined").distinct().join(least, "joined").select("set", "component_id")
+    placed = F.when(F.col("id").isNotNull() & (F.col("n_shingles") > 0), F.col("set"))
+    return sized.withColumn("set", placed).join(component, "set", "left").select(
+        F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
 
 

@@ -2,12 +2,14 @@
 
 import random
 import re
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
 from apron.llm import jaccard
 from apron.llm.components import components
+from apron.llm.saved import saved
 
 
 def shingles(text, size=3):
@@ -88,3 +90,37 @@ def test_chains_and_stars_of_links(spark):
 
 def test_empty_table(spark):
     assert jaccard.similar_sets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_large_families_need_one_comparison_a_set_and_leader(spark):
+    """Families of made-up near copies, some linked and some just too different: comparisons grow with their size."""
+    pairs = {}
+    for copies in (300, 600, 1200):
+        picks = random.Random(copies)
+        base = [f"w{i}" for i in range(300)]
+        texts = []
+        for _ in range(copies):
+            words = list(base)
+            for at in picks.sample(range(300), picks.randint(1, 9)):
+                words[at] = f"n{picks.randrange(50)}"
+            texts.append(" ".join(words))
+        docs = saved(spark.createDataFrame(list(enumerate(texts)), "id long, text string"))
+        sized = jaccard.W.map_texts(docs, partial(jaccard._sizes, size=3), "n_shingles long, set long", ["id"])
+        index = partial(jaccard._index, size=3, percent=90, seen=set())
+        rows = jaccard.W.map_texts(docs, index, "set long, blocks array<long>", []).selectExpr("set", "explode(blocks) AS block")
+        pairs[copies] = jaccard._answers(rows, sized, docs, 3, 90).count()
+        if copies == 600:
+            sets = dict(enumerate(map(shingles, texts)))
+            links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+            found = jaccard.similar_sets(docs, "id").collect()
+            assert {r.id: r.component_id for r in found} == smallest_reachable(sets, links)
+    assert pairs[1200] < 5 * pairs[300] < 100 * 300
+
+
+def test_parts_of_a_large_group_find_the_same_links(spark, monkeypatch):
+    texts = family(random.Random(9), 150, 80, 9)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = {r.doc_id: r.component_id for r in jaccard.similar_sets(docs).collect()}
+    monkeypatch.setattr(jaccard, "PART", 10)
+    monkeypatch.setattr(jaccard, "_FREQUENT", 5)
+    assert {r.doc_id: r.component_id for r in jaccard.similar_sets(docs).collect()} == whole and len(set(whole.values())) > 5
