@@ -146,13 +146,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     return model
 
 
-def score_quality(docs: DataFrame, model: PassageAttention, keep: list[str], text: str = "text") -> DataFrame:
-    """`keep` columns and `score` (0 to 1) of every whole text, one row per input row; null texts score as empty ones."""
+def score_quality(
+    docs: DataFrame, model: PassageAttention, keep: list[str], text: str = "text", name: str = "score"
+) -> DataFrame:
+    """`keep` columns and the score (0 to 1), in column `name`, of every whole text, one row per input row; null texts score as empty ones."""
 
     def score(texts: pa.Array) -> list:
         return [model.scores(*passage_features(texts)).astype(np.float64)]
 
-    return W.map_texts(docs, score, "score double", keep, text)
+    return W.map_texts(docs, score, f"`{name}` double", keep, text)
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -161,10 +163,10 @@ def held_out(key: str = "doc_id") -> Column:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of `docs` that score at least THRESHOLD, with all columns."""
+    """The rows of `docs` that score at least THRESHOLD, with all columns; null and empty texts are scored like others."""
     model = learn_quality(docs, labels.where(~held_out()))
-    marked = score_quality(docs.withColumn("__whole", F.col("text")), model, [c for c in docs.columns if c != "text"] + ["__whole"])
-    return marked.where(F.col("score") >= THRESHOLD).select(*[F.col("__whole").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    marked = score_quality(docs.withColumn("__whole", F.col("text")), model, [c for c in docs.columns if c != "text"] + ["__whole"], name="__score")
+    return marked.where(F.col("__score") >= THRESHOLD).select(*[F.col("__whole").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
