@@ -13,6 +13,7 @@ import json
 import re
 import sys
 import unicodedata
+import weakref
 from array import array
 from collections.abc import Iterator
 from functools import cache, cached_property
@@ -195,7 +196,9 @@ class Vocabulary:
 
     @cached_property
     def _known(self) -> dict[str, bytes]:
-        return _Remembered(lambda piece: self.encode_piece(piece).tobytes())
+        # A plain reference back would keep the vocabularies of finished tasks in the worker's memory.
+        owner = weakref.ref(self)
+        return _Remembered(lambda piece: owner().encode_piece(piece).tobytes())
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text; special tokens in it become their own ids."""

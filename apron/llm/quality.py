@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -45,9 +46,11 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     passage = begin[owner] + number // PASSAGE_WORDS
     sizes = np.bincount(passage, minlength=len(text))
     # White space belongs to the word before it, and leading white space to the first word.
-    word = np.maximum(0, np.searchsorted(starts, np.arange(len(data)), "right") - 1)
-    symbol = np.minimum(data, _BYTES - 1).astype(np.int64)
-    shares = np.bincount(passage[word] * _BYTES + symbol, minlength=len(text) * _BYTES).reshape(-1, _BYTES)
+    sizes_in_bytes = np.diff(starts, append=len(data))
+    sizes_in_bytes[0] += starts[0]
+    symbol = np.repeat(passage * _BYTES, sizes_in_bytes)
+    symbol += np.minimum(data, _BYTES - 1)
+    shares = np.bincount(symbol, minlength=len(text) * _BYTES).reshape(-1, _BYTES)
     total = np.maximum(1, shares.sum(1, keepdims=True))
     found[:, :_BYTES] = np.sqrt(shares / total)
     hashes = W.word_hashes(W.lower(data), starts, ends)
@@ -146,15 +149,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     return model
 
 
-def score_quality(
-    docs: DataFrame, model: PassageAttention, keep: list[str], text: str = "text", name: str = "score"
-) -> DataFrame:
-    """`keep` columns and the score (0 to 1), in column `name`, of every whole text, one row per input row; null texts score as empty ones."""
+def score_quality(docs: DataFrame, model: PassageAttention, keep: list[str], text: str = "text") -> DataFrame:
+    """`keep` columns and `score` (0 to 1) of every whole text, one row per input row; null texts score as empty ones."""
 
     def score(texts: pa.Array) -> list:
         return [model.scores(*passage_features(texts)).astype(np.float64)]
 
-    return W.map_texts(docs, score, f"`{name}` double", keep, text)
+    return W.map_texts(docs, score, "score double", keep, text)
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -165,8 +166,15 @@ def held_out(key: str = "doc_id") -> Column:
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` that score at least THRESHOLD, with all columns; null and empty texts are scored like others."""
     model = learn_quality(docs, labels.where(~held_out()))
-    marked = score_quality(docs.withColumn("__whole", F.col("text")), model, [c for c in docs.columns if c != "text"] + ["__whole"], name="__score")
-    return marked.where(F.col("__score") >= THRESHOLD).select(*[F.col("__whole").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    at = docs.columns.index("text")
+
+    def good(batches):
+        for batch in batches:
+            for part in W.split_batch(batch, at):
+                scores = model.scores(*passage_features(pc.fill_null(part.column(at), "")))
+                yield part.filter(pa.array(scores >= THRESHOLD))
+
+    return docs.mapInArrow(good, docs.schema)
 
 
 def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
