@@ -80,7 +80,7 @@ def _index(texts: pa.Array, size: int, percent: int, seen: set) -> list:
 
     A set is cut for its own level, and for the level below if a set there can link with it.
     Sets linked at a level with sizes below `bound` differ in at most
-    (bound - 1) * (100 - percent) / percent shingles.
+    2 * (bound - 1) * (100 - percent) / (100 + percent) shingles.
     Empty blocks would list sets that have nothing in common. So there are two more blocks for
     each empty one that a set may leave out, and linked sets still agree on one that both list.
     """
@@ -102,7 +102,7 @@ def _index(texts: pa.Array, size: int, percent: int, seen: set) -> list:
         used = (sizes > 0) & (level >= below)
         if below:
             used &= percent * sizes <= 100 * (bound - 1)
-        blocks = (bound - 1) * (100 - percent) // percent + 1
+        blocks = 2 * (bound - 1) * (100 - percent) // (100 + percent) + 1
         spare = np.where(blocks < 8, 0, 1 + blocks * (100 - percent) ** 2 // 4000)
         blocks = np.where(used, blocks + 2 * spare, 0)
         begin = np.cumsum(blocks) - blocks
@@ -162,11 +162,13 @@ def _answers(rows: DataFrame, sized: DataFrame, docs: DataFrame, size: int, perc
     """Compare every set of an index list with the list's leader, its smallest identity.
 
     (leader, set, n, different, linked), where `different` holds the shingles that only one of the two has.
+    It is null for the only set of a leader, as there are no other sets that it could answer for.
     """
     listed = Window.partitionBy("block").orderBy("set")
     pairs = saved(
         rows.withColumn("leader", F.first("set").over(listed)).where("set <> leader").select("leader", "set").distinct()
     )
+    several = pairs.groupBy("leader").agg((F.count("*") > 1).alias("several"))
     involved = pairs.select("set").union(pairs.select("leader")).distinct()
     # One text for each set.
     chosen = saved(sized.join(involved, "set").groupBy("set").agg(F.min("id").alias("id")))
@@ -174,13 +176,17 @@ def _answers(rows: DataFrame, sized: DataFrame, docs: DataFrame, size: int, perc
     sets = sets.join(chosen, "id").where("own_set = set").groupBy("set").agg(F.any_value("shingles").alias("shingles"))
     lead = sets.toDF("leader", "lead")
     return saved(
-        pairs.join(sets, "set").join(lead, "leader").select(
+        pairs.join(several, "leader").join(sets, "set").join(lead, "leader").select(
             "leader",
             "set",
+            "several",
             F.size("shingles").cast("long").alias("n"),
             F.concat(F.array_except("shingles", "lead"), F.array_except("lead", "shingles")).alias("different"),
             (F.size("shingles") + F.size("lead")).alias("sizes"),
-        ).withColumn("linked", _linked(F.col("sizes"), F.size("different"), percent)).drop("sizes")
+        )
+        .withColumn("linked", _linked(F.col("sizes"), F.size("different"), percent))
+        .withColumn("different", F.when(F.col("several"), F.col("different")))
+        .drop("sizes", "several")
     )
 
 
