@@ -9,6 +9,11 @@ compared with one of them, its leader. What that comparison finds, the few shing
 which each set differs from the leader, answers the rest: two sets of a list differ by
 what only one of these differences holds. So no two sets are ever compared in full but a
 set and its leader, and sets that both link with the leader need no answer at all.
+
+Parities. Sets can agree on a block and have little else in common. Each set therefore has
+a short row of bits, the parities of how many of its shingles fall on each. Two sets differ by
+at least as many shingles as their rows by bits, so a set whose row is too far from those of
+its leader and of all others in the list links with none of them, and leaves the list unread.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,9 +129,20 @@ def _index(texts: pa.Array, size: int, percent: int, seen: set) -> list:
     return [identity, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(block.view(np.int64)))]
 
 
+def _parities(shingle: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Parities of each text's shingles as 64-bit words: a power of two of them, at least one bit for each shingle."""
+    words = 1 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(words)])
+    bit = 64 * offsets[text] + (shingle & (64 * words[text] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(bit, minlength=64 * offsets[-1]).astype(np.uint8) & 1
+    rows = np.packbits(odd, bitorder="little").view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(rows))
+
+
 def _sizes(texts: pa.Array, size: int) -> list:
     shingle, text = _shingles(texts, size)
-    return [np.bincount(text, minlength=len(texts)).astype(np.int64), _identities(shingle, text, len(texts)).view(np.int64)]
+    sizes = np.bincount(text, minlength=len(texts)).astype(np.int64)
+    return [sizes, _identities(shingle, text, len(texts)).view(np.int64), _parities(shingle, text, sizes)]
 
 
 def _sets(texts: pa.Array, size: int) -> list:
@@ -158,8 +174,74 @@ def _linked(sizes, different, percent: int):
     return 100 * (sizes - different) >= percent * (sizes + different)
 
 
+def _halved(parities: Column, words: Column) -> Column:
+    """Parities over half as many bits, if there are more than `words` words of them."""
+    both = F.zip_with(F.slice(parities, 1, words), F.slice(parities, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(parities) > words, both).otherwise(parities)
+
+
+def _may_link(percent: int) -> Column:
+    """Can the set link with its leader, by their sizes and parities? Sizes of linked sets are so close that one halving is enough."""
+    words = F.least(F.size("parities"), F.size("lead_parities"))
+    bits = F.zip_with(_halved(F.col("parities"), words), _halved(F.col("lead_parities"), words), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    different = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+    close = 100 * F.least("n", "lead_n") >= percent * F.greatest("n", "lead_n")
+    return F.when(close, _linked(F.col("n") + F.col("lead_n"), different, percent)).otherwise(False)
+
+
+def _with_partner(group: pa.Table, percent: int) -> pa.Table:
+    """Those sets of one leader that can't link with it, but with another of its sets."""
+    leader, ids, n, linked = (group.column(c).to_numpy() for c in ("leader", "set", "n", "linked"))
+    lists = group.column("parities").combine_chunks()
+    words = lists.value_lengths().to_numpy(zero_copy_only=False)
+    begin, flat = np.cumsum(words) - words, lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    width = words.min()
+    rows = np.zeros((len(ids), width), np.uint64)
+    for fold in range(words.max() // width):
+        longer = np.flatnonzero(words > fold * width)
+        rows[longer] ^= flat[(begin[longer] + fold * width)[:, None] + np.arange(width)]
+    found = np.zeros(len(ids), bool)
+    for one in np.flatnonzero(~linked):
+        near = _linked(n[one] + n, np.bitwise_count(rows ^ rows[one]).sum(1, dtype=np.int64), percent)
+        near[one] = False
+        found[one] = near.any()
+    return pa.table({"leader": leader[found], "set": ids[found]})
+
+
+def _by_leader(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows (leader, set, linked and `columns`) of leaders with several sets, one of them not linked, in groups (leader, low, high).
+
+    More than PART sets of a leader are split into parts. Then each set goes to all pairs of parts that hold its own.
+    """
+    groups = rows.groupBy("leader").agg(F.count("*").alias("size"), F.count_if(~F.col("linked")).alias("open"))
+    groups = groups.where("size > 1 and open > 0").select("leader", F.ceil(F.col("size") / PART).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("set"), "parts").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
+    return (
+        rows.join(groups, "leader")
+        .withColumn("part", part)
+        .withColumn("other", F.explode(others))
+        .select("leader", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set", "linked", *columns)
+    )
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    """Every set and leader of `pairs` once."""
+    return pairs.select("set").union(pairs.select("leader")).distinct()
+
+
+def _close_pairs(pairs: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
+    """The (leader, set) of `pairs` without sets that can link neither with the leader nor with another of its sets."""
+    own = chosen.select("set", "n", "parities")
+    both = pairs.join(own, "set").join(own.toDF("leader", "lead_n", "lead_parities"), "leader")
+    compared = saved(both.select("leader", "set", "n", "parities", _may_link(percent).alias("linked")))
+    groups = _by_leader(compared, "n", "parities").groupBy("leader", "low", "high")
+    others = groups.applyInArrow(lambda group: _with_partner(group, percent), "leader long, set long")
+    return saved(compared.where("linked").select("leader", "set").union(others.distinct()))
+
+
 def _answers(rows: DataFrame, sized: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Compare every set of an index list with the list's leader, its smallest identity.
+    """Compare every set of an index list that may have links there with the list's leader, its smallest identity.
 
     (leader, set, n, different, linked), where `different` holds the shingles that only one of the two has.
     It is null for the only set of a leader, as there are no other sets that it could answer for.
@@ -168,10 +250,12 @@ def _answers(rows: DataFrame, sized: DataFrame, docs: DataFrame, size: int, perc
     pairs = saved(
         rows.withColumn("leader", F.first("set").over(listed)).where("set <> leader").select("leader", "set").distinct()
     )
-    several = pairs.groupBy("leader").agg((F.count("*") > 1).alias("several"))
-    involved = pairs.select("set").union(pairs.select("leader")).distinct()
     # One text for each set.
-    chosen = saved(sized.join(involved, "set").groupBy("set").agg(F.min("id").alias("id")))
+    one = (F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("parities").alias("parities"))
+    chosen = saved(sized.join(_members(pairs), "set").groupBy("set").agg(*one))
+    pairs = _close_pairs(pairs, chosen, percent)
+    several = pairs.groupBy("leader").agg((F.count("*") > 1).alias("several"))
+    chosen = saved(chosen.join(_members(pairs), "set").select("set", "id"))
     sets = W.map_texts(_rows_of(docs, chosen), partial(_sets, size=size), "own_set long, shingles array<long>", ["id"])
     sets = sets.join(chosen, "id").where("own_set = set").groupBy("set").agg(F.any_value("shingles").alias("shingles"))
     lead = sets.toDF("leader", "lead")
@@ -251,17 +335,7 @@ def _group_links(group: pa.Table, percent: int) -> pa.Table:
 
 def _further_links(answers: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) among sets of one leader, of which the leader links with one at most."""
-    groups = answers.groupBy("leader").agg(F.count("*").alias("size"), F.count_if(~F.col("linked")).alias("open"))
-    groups = groups.where("size > 1 and open > 0").select("leader", F.ceil(F.col("size") / PART).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("set"), "parts").cast("int")
-    # With more than one part, each set goes to all pairs of parts that hold its own.
-    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
-    placed = (
-        answers.join(groups, "leader")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(others))
-        .select("leader", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set", "n", "different", "linked")
-    )
+    placed = _by_leader(answers, "n", "different")
     return placed.groupBy("leader", "low", "high").applyInArrow(lambda group: _group_links(group, percent), "a long, b long")
 
 
@@ -278,7 +352,7 @@ def similar_sets(
     if not 80 <= percent <= 100:
         raise ValueError(f"percent is {percent}, not 80 to 100")
     named = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    sized = saved(W.map_texts(named, partial(_sizes, size=shingle), "n_shingles long, set long", ["id"]))
+    sized = saved(W.map_texts(named, partial(_sizes, size=shingle), "n_shingles long, set long, parities array<long>", ["id"]))
     keyed, sets = named.where("id is not null"), sized.where("id is not null and n_shingles > 0")
     index = partial(_index, size=shingle, percent=percent, seen=set())
     rows = W.map_texts(keyed, index, "set long, blocks array<long>", []).select("set", F.explode("blocks").alias("block"))

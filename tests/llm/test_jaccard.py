@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from apron.llm import jaccard
+from apron.llm import words as W
 from apron.llm.components import components
 from apron.llm.saved import saved
 
@@ -105,7 +106,7 @@ def test_large_families_need_one_comparison_a_set_and_leader(spark):
                 words[at] = f"n{picks.randrange(50)}"
             texts.append(" ".join(words))
         docs = saved(spark.createDataFrame(list(enumerate(texts)), "id long, text string"))
-        sized = jaccard.W.map_texts(docs, partial(jaccard._sizes, size=3), "n_shingles long, set long", ["id"])
+        sized = jaccard.W.map_texts(docs, partial(jaccard._sizes, size=3), "n_shingles long, set long, parities array<long>", ["id"])
         index = partial(jaccard._index, size=3, percent=90, seen=set())
         rows = jaccard.W.map_texts(docs, index, "set long, blocks array<long>", []).selectExpr("set", "explode(blocks) AS block")
         pairs[copies] = jaccard._answers(rows, sized, docs, 3, 90).count()
@@ -124,3 +125,21 @@ def test_parts_of_a_large_group_find_the_same_links(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "PART", 10)
     monkeypatch.setattr(jaccard, "_FREQUENT", 5)
     assert {r.doc_id: r.component_id for r in jaccard.similar_sets(docs).collect()} == whole and len(set(whole.values())) > 5
+
+
+def test_sets_with_a_partner_stay_in_a_list_of_strangers(spark):
+    """All sets in one list: those that can link with nothing there leave it, and no linked set does."""
+    picks = random.Random(5)
+    texts = [t for length in (70, 90, 300, 300, 1200) for t in family(picks, length, 5, length // 40)]
+    texts += [family(picks, length, 0, 0)[0] for length in (70, 300, 300, 1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    sized = W.map_texts(docs, partial(jaccard._sizes, size=3), "n long, set long, parities array<long>", ["id"])
+    chosen = saved(sized.dropDuplicates(["set"]))
+    set_of = {r.id: r.set for r in chosen.collect()}
+    leader = min(set_of.values())
+    pairs = spark.createDataFrame([(leader, s) for s in set_of.values() if s != leader], "leader long, set long")
+    left = {r.set for r in jaccard._close_pairs(pairs, chosen, 90).collect()}
+    sets = {set_of[i]: shingles(texts[i]) for i in set_of}
+    linked = {a for a in sets for b in sets if a != b and 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b])}
+    assert len(linked) > 10 and linked - {leader} <= left
+    assert not left & {set_of[i] for i in list(set_of)[-4:] if i >= len(texts) - 4}
