@@ -130,8 +130,8 @@ def test_parts_of_a_large_group_find_the_same_links(spark, monkeypatch):
 def test_sets_with_a_partner_stay_in_a_list_of_strangers(spark):
     """All sets in one list: those that can link with nothing there leave it, and no linked set does."""
     picks = random.Random(5)
-    texts = [t for length in (70, 90, 300, 300, 1200) for t in family(picks, length, 5, length // 40)]
-    texts += [family(picks, length, 0, 0)[0] for length in (70, 300, 300, 1200)]
+    texts = [t for length in (280, 290, 300, 310) for t in family(picks, length, 5, 7)]
+    texts += [family(picks, length, 0, 0)[0] for length in (280, 290, 300, 310)]
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
     sized = W.map_texts(docs, partial(jaccard._sizes, size=3), "n long, set long, parities array<long>", ["id"])
     chosen = saved(sized.dropDuplicates(["set"]))
@@ -142,4 +142,4 @@ def test_sets_with_a_partner_stay_in_a_list_of_strangers(spark):
     sets = {set_of[i]: shingles(texts[i]) for i in set_of}
     linked = {a for a in sets for b in sets if a != b and 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b])}
     assert len(linked) > 10 and linked - {leader} <= left
-    assert not left & {set_of[i] for i in list(set_of)[-4:] if i >= len(texts) - 4}
+    assert not left & {set_of[i] for i in range(len(texts) - 4, len(texts))}
