@@ -22,9 +22,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from apron.llm import words as W
 from apron.llm.components import components
@@ -145,17 +145,11 @@ def _sizes(texts: pa.Array, size: int) -> list:
     return [sizes, _identities(shingle, text, len(texts)).view(np.int64), _parities(shingle, text, sizes)]
 
 
-def _sets(texts: pa.Array, size: int) -> list:
-    shingle, text = _shingles(texts, size)
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(texts)))])
-    own = _identities(shingle, text, len(texts)).view(np.int64)
-    return [own, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingle.view(np.int64)))]
-
-
-def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """A superset of the rows of `docs` (id, text) with these ids, found without a shuffle.
+def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(id, own_set, shingles) for a superset of the rows of `docs` (id, text) with these ids, found without a shuffle.
 
     Every task gets a filter of fixed size; the joins that follow drop what it lets through.
+    Filter and shingles share one Python worker, as each more takes its own memory.
     """
     slots = np.zeros(_ID_SLOTS, bool)
     slot = F.pmod(F.xxhash64("id"), F.lit(_ID_SLOTS)).alias("slot")
@@ -163,10 +157,15 @@ def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            keep = slots[batch.column(2).to_numpy()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["id", "text"]).filter(pa.array(keep))
+            for part in W.split_batch(batch.filter(pa.array(slots[batch.column(1).to_numpy()]))):
+                shingle, text = _shingles(pc.fill_null(part.column(2), ""), size)
+                own = _identities(shingle, text, part.num_rows).view(np.int64)
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=part.num_rows))])
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingle.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own), lists], names=["id", "own_set", "shingles"])
 
-    return docs.select("id", "text", slot).mapInArrow(run, T.StructType([docs.schema["id"], docs.schema["text"]]))
+    rows = docs.select("id", slot, F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(run, "id long, own_set long, shingles array<long>")
 
 
 def _linked(sizes, different, percent: int):
@@ -256,7 +255,7 @@ def _answers(rows: DataFrame, sized: DataFrame, docs: DataFrame, size: int, perc
     pairs = _close_pairs(pairs, chosen, percent)
     several = pairs.groupBy("leader").agg((F.count("*") > 1).alias("several"))
     chosen = saved(chosen.join(_members(pairs), "set").select("set", "id"))
-    sets = W.map_texts(_rows_of(docs, chosen), partial(_sets, size=size), "own_set long, shingles array<long>", ["id"])
+    sets = _sets_of(docs, chosen, size)
     sets = sets.join(chosen, "id").where("own_set = set").groupBy("set").agg(F.any_value("shingles").alias("shingles"))
     lead = sets.toDF("leader", "lead")
     return saved(
