@@ -386,6 +386,16 @@ def overnight_ground_time_by_airport(spark: SparkSession, source_dir: str) -> Da
     return fleet.overnight_ground_time_by_airport(_silver(spark, source_dir), airports, _silver_bounds(spark, source_dir))
 
 
+def aircraft_ground_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stay of each aircraft on the ground: where, from when, and how long."""
+    return fleet.aircraft_ground_stays(_silver(spark, source_dir))
+
+
+def late_aircraft_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delays that an aircraft carries from flight to flight, led back to the flight before the first late one."""
+    return fleet.late_aircraft_chains(_silver(spark, source_dir))
+
+
 def airline_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Volume, cancellations, late arrivals, delay causes and mean ground time per airline and month."""
     carriers = read_delivered(spark, _path(source_dir, "carriers"))

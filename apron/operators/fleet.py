@@ -1,4 +1,4 @@
-"""Reports on the fleet: real ground time, idle days, overnight stations and the month per airline."""
+"""Reports on the fleet: real ground time, stays, idle days, overnight stations, late chains and the month per airline."""
 
 from __future__ import annotations
 
@@ -139,3 +139,81 @@ def airline_monthly_report(silver: DataFrame, carriers: DataFrame, bounds=None)
     return flown.join(stood, ["MONTH_START", "AIRLINE"], "full").join(names, "AIRLINE", "left").select(
         "MONTH_START", "AIRLINE", "CARRIER_NAME", *map(count, counts), "AVG_ARRIVAL_DELAY", *map(count, sums), count("AIRCRAFT_DAYS"), "AVG_AVAILABILITY"
     )
+
+
+def _moment(minute: Column) -> Column:
+    """Minutes since 1970 of a minute on the flight date's clock."""
+    return F.unix_date(FLIGHT_DATE).cast("bigint") * MINUTES_PER_DAY + minute
+
+
+def aircraft_ground_stays(silver: DataFrame) -> DataFrame:
+    """Every stretch between two flights of a tail number in which none of its flights is under way, and where it stood.
+
+    Flights may overlap, so a stay begins at the latest end among all earlier flights. Of several
+    airports at one moment, the lowest code counts. Flights that take no time are left out.
+    """
+    by_start = Window.partitionBy("TAIL_NUMBER").orderBy("_start")
+    arrival = F.struct((-F.col("_end")).alias("end"), F.isnull("DESTINATION_AIRPORT").alias("unknown"), F.col("DESTINATION_AIRPORT").alias("airport"))
+    stays = (
+        flight_intervals(silver, "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
+        .where((F.col("TAIL_NUMBER") != UNKNOWN_TAIL) & (F.col("END") > F.col("START")))
+        .select("TAIL_NUMBER", _moment(F.col("START")).alias("_start"), _moment(F.col("END")).alias("_end"), "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
+        .withColumn("_last", F.min(arrival).over(by_start.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("DEPARTURE_AIRPORT", F.min("ORIGIN_AIRPORT").over(by_start.rangeBetween(0, 0)))
+        .withColumn("_from", -F.col("_last.end"))
+        .where("_start > _from")
+    )
+
+    def clock(moment: str, name: str) -> tuple[Column, Column]:
+        day = F.date_from_unix_date(F.floor(F.col(moment) / MINUTES_PER_DAY).cast("int"))
+        return day.alias(f"{name}_DATE"), F.pmod(moment, F.lit(MINUTES_PER_DAY)).cast("int").alias(f"{name}_MINUTE")
+
+    return stays.select(
+        "TAIL_NUMBER",
+        *clock("_from", "FROM"),
+        *clock("_start", "UNTIL"),
+        (F.col("_start") - F.col("_from")).alias("GROUND_MINUTES"),
+        F.col("_last.airport").alias("ARRIVAL_AIRPORT"),
+        "DEPARTURE_AIRPORT",
+    )
+
+
+def late_aircraft_chains(silver: DataFrame) -> DataFrame:
+    """Runs of successive flights of a tail number that its late arrival delayed, and the flight before each run.
+
+    Flights without a departure delay never left and are passed over. One sort per tail number
+    serves both the runs and the flights before them.
+    """
+    order = ("_departure", FLIGHT_DATE, "AIRLINE", "FLIGHT_NUMBER", "SCHEDULED_DEPARTURE")
+    in_turn = Window.partitionBy("TAIL_NUMBER").orderBy(*order)
+    late = F.coalesce(F.col("LATE_AIRCRAFT_DELAY") > 0, F.lit(False))
+    source = {
+        "SOURCE_DATE": FLIGHT_DATE,
+        "SOURCE_AIRLINE": "AIRLINE",
+        "SOURCE_FLIGHT_NUMBER": "FLIGHT_NUMBER",
+        "SOURCE_AIRPORT": "ORIGIN_AIRPORT",
+        "SOURCE_ARRIVAL_DELAY": "ARRIVAL_DELAY",
+    }
+    flights = (
+        silver.where(F.col("DEPARTURE_DELAY").isNotNull() & (F.col("TAIL_NUMBER") != UNKNOWN_TAIL))
+        .withColumn("_departure", _moment(F.col("SCHEDULED_DEPARTURE_MINUTE") + F.col("DEPARTURE_DELAY")))
+        .select(
+            "TAIL_NUMBER",
+            *order,
+            "LATE_AIRCRAFT_DELAY",
+            late.alias("_late"),
+            # Flights of one run have the same number of punctual flights before them.
+            F.count_if(~late).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
+            F.lag(F.struct(*(F.col(c).alias(name) for name, c in source.items()))).over(in_turn).alias("_source"),
+        )
+    )
+    runs = flights.where("_late").groupBy("TAIL_NUMBER", "_run").agg(
+        F.min(F.struct(*order, "_source")).alias("_first"),
+        F.count(F.lit(1)).alias("LATE_FLIGHTS"),
+        F.sum("LATE_AIRCRAFT_DELAY").alias("LATE_MINUTES"),
+    )
+    first = {c: F.col(f"_first.{c}") for c in order[1:]}
+    return runs.select(
+        first[FLIGHT_DATE], first["AIRLINE"], first["FLIGHT_NUMBER"], "TAIL_NUMBER", first["SCHEDULED_DEPARTURE"],
+        "LATE_FLIGHTS", "LATE_MINUTES", *(F.col(f"_first._source.{name}").alias(name) for name in source),
+    )

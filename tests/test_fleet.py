@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from apron.operators import fleet
 
 DAY = dt.date(2025, 3, 1)
@@ -86,3 +88,31 @@ def test_month_per_airline(spark):
         (DAY, "BB", None, 1, 1, 0, 0, 0, None, 0, 0, 0, 0, 0, 0, None),
         (DAY, "CC", None, 0, 0, 0, 0, 0, None, 0, 0, 0, 0, 0, 1, 1420.0),
     ]
+
+
+def test_stays_lie_between_flights_under_way(spark):
+    flights = silver(spark, [
+        flight(start=600, minutes=60, to="JFK"),
+        # Ends later than the next one, and at the same minute as two others.
+        flight(start=700, minutes=300, to="SFO"), flight(start=710, minutes=10, to="XXX"), flight(start=900, minutes=100, to="BOS"),
+        flight(start=950, minutes=50, to=None), flight(start=1010, minutes=50, to="LAX"),
+        flight(n=2, start=5, delay=-10, minutes=20), flight(n=1, start=30, minutes=0), flight(tail="UNKNOWN"), flight(n=3, tail="UNKNOWN"), flight(tail="N2"),
+    ]).withColumn("ORIGIN_AIRPORT", F.concat(F.lit("O"), F.col("SCHEDULED_DEPARTURE").cast("string")))
+    assert rows(fleet.aircraft_ground_stays(flights)) == [
+        ("N1", day(0), 1000, day(0), 1010, 10, "BOS", "O1010"),
+        ("N1", day(0), 1060, day(1), 1435, 1440 + 375, "LAX", "O5"),
+        ("N1", day(0), 660, day(0), 700, 40, "JFK", "O700"),
+    ]
+
+
+def test_late_flights_lead_back_to_the_flight_before_them(spark):
+    flights = silver(spark, [
+        flight(start=100, number=1, arrival=40), flight(start=200, number=2, cause=30), flight(start=300, number=3, delay=None, cause=99),
+        flight(n=1, start=100, number=4, cause=20), flight(n=1, start=200, number=5, cause=0, arrival=None), flight(n=1, start=150, delay=100, number=6, cause=7),
+        flight(tail="N2", number=7, cause=5), flight(tail="N2", start=700, number=8), flight(tail="UNKNOWN", cause=5),
+    ]).withColumn("ORIGIN_AIRPORT", F.lit("ATL"))
+    assert rows(fleet.late_aircraft_chains(flights)) == [
+        (day(0), "AA", 2, "N1", 200, 2, 50, day(0), "AA", 1, "ATL", 40),
+        (day(0), "AA", 7, "N2", 600, 1, 5, None, None, None, None, None),
+        (day(1), "AA", 6, "N1", 150, 1, 7, day(1), "AA", 5, "ATL", None),
+    ]
