@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from apron.operators import quality
 from apron.operators.mastering import add_dedup_rank, deduplicate, number_rows, rank_numbered, rejects, survivors, upsert
 from apron.operators.prepare import prepare_flights
+from apron.plans import refresh
 
 DDL = (
     "YEAR int, MONTH int, DAY int, AIRLINE string, FLIGHT_NUMBER int, TAIL_NUMBER string, "
@@ -146,3 +147,21 @@ def test_one_key_with_many_rows_is_ranked_without_gaps(spark, scratch_dir, reuse
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before[0])
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before[1])
+
+
+@pytest.mark.parametrize("most", [refresh.MAX_BROADCAST_KEYS, 0])
+def test_only_rows_of_repeated_keys_are_sorted(spark, scratch_dir, monkeypatch, most):
+    monkeypatch.setattr(refresh, "MAX_BROADCAST_KEYS", most)
+    rows = [row(flight=i, tail=None if i % 5 == 0 else "N1") for i in range(50)] + [row(flight=i, delay=-i) for i in (5, 6, 6, 7)]
+    flights = spark.createDataFrame(rows, DDL)
+    ranked = refresh.master_flights(spark, flights, f"{scratch_dir}/ranks")
+    expected = add_dedup_rank(prepare_flights(flights))
+    assert ranked.columns == expected.columns
+    assert sorted(map(str, ranked.collect())) == sorted(map(str, expected.collect()))
+    # Flight 6 has three rows and flight 7 two; flight 5 has two different tails.
+    assert spark.read.parquet(f"{scratch_dir}/ranks/sorted").count() == (5 if most else 54)
+
+
+def test_flights_without_repeated_keys_are_ranked_without_staged_rows(spark, scratch_dir):
+    ranked = refresh.master_flights(spark, spark.createDataFrame([row(flight=1), row(flight=2)], DDL), f"{scratch_dir}/ranks")
+    assert [r.ROW_RANK for r in ranked.collect()] == [1, 1]
