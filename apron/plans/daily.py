@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apron.operators.intervals import ground_time
-from apron.operators.mastering import deduplicate, rejects, survivors, upsert, upsert_latest
+from apron.operators.mastering import deduplicate, rejects, rows_with_keys, survivors, unmatched_keys, upsert, upsert_latest
 from apron.operators.prepare import prepare_flights
 from apron.operators.quality import CheckFailed, any_blank, missing_columns, volume_band
 from apron.operators.revisions import flight_versions, gold_changes
 from apron.plans.layout import Layout
 from apron.plans.refresh import (
     GOLD_COLUMNS,
+    MAX_BROADCAST_KEYS,
     Delivery,
     build_gold,
     land_bronze,
@@ -38,6 +39,7 @@ from apron.plans.refresh import (
     master_flights,
     read_gold,
     read_silver,
+    written_rows,
 )
 from apron.plans.storage import drop_staging, path_exists
 from apron.schema import (
@@ -103,7 +105,7 @@ class RunRecord:
 
 def replace_partition(rows: DataFrame, path: str, partition_by: str, value: dt.date) -> None:
     """Replace one date's partition of ``path`` by ``rows``, also when there are none."""
-    overwrite_partitions(rows, path, partition_by)
+    overwrite_partitions(rows, path, partition_by, rebalance=False)
     partition = f"{path}/{partition_by}={value.isoformat()}"
     # A dynamic overwrite without rows leaves the old partition in place.
     if path_exists(rows.sparkSession, partition) and not rows.take(1):
@@ -204,19 +206,31 @@ def stage_merge(
     """Write Silver's future rows of the feed's dates to a staging folder and return it.
 
     The target slice is read with a literal date list (partition pruning). Keys imply
-    the date, so no row outside the slice can match the feed. In a ``late`` merge, rows that
-    were ingested after the feed's stay.
+    the date, so no row outside the slice can match the feed. A feed restates nearly all flights
+    of its dates, so the keys that it lacks are few: only keys are shuffled to find them. In a
+    ``late`` merge, rows that were ingested after the feed's stay.
     """
     target = read_silver(spark, layout).where(F.col(FLIGHT_DATE).isin(*feed_dates))
+    feed = kept.select(*target.columns)
     staging = layout.staging(f"merge-{tag}")
-    merge = upsert_latest if late else upsert
-    write_table(merge(target, kept.select(*target.columns)), staging)
+    if late:
+        write_table(upsert_latest(target, feed), staging)
+        return staging
+    lacking = layout.staging(f"lacking-{tag}")
+    write_table(unmatched_keys(target, feed), lacking)
+    # Whole keys take about four times the room of their hashes.
+    if written_rows(spark, lacking) <= MAX_BROADCAST_KEYS // 4:
+        merged = rows_with_keys(target, read_table(spark, lacking)).unionByName(feed)
+    else:
+        merged = upsert(target, feed)
+    write_table(merged, staging)
+    drop_staging(spark, lacking)
     return staging
 
 
 def publish_merge(spark: SparkSession, layout: Layout, staging: str) -> None:
     """Replace Silver's partitions by the staged ones; doing it again changes nothing."""
-    overwrite_partitions(read_table(spark, staging), layout.silver, FLIGHT_DATE)
+    overwrite_partitions(read_table(spark, staging), layout.silver, FLIGHT_DATE, rebalance=False)
 
 
 def refresh_gold_window(

@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from apron.operators import quality
-from apron.operators.mastering import add_dedup_rank, deduplicate, number_rows, rank_numbered, rejects, survivors, upsert
+from apron.operators.mastering import (
+    add_dedup_rank,
+    deduplicate,
+    number_rows,
+    rank_numbered,
+    rejects,
+    rows_with_keys,
+    survivors,
+    unmatched_keys,
+    upsert,
+)
 from apron.operators.prepare import prepare_flights
 from apron.plans import refresh
 
@@ -165,3 +175,11 @@ def test_only_rows_of_repeated_keys_are_sorted(spark, scratch_dir, monkeypatch,
 def test_flights_without_repeated_keys_are_ranked_without_staged_rows(spark, scratch_dir):
     ranked = refresh.master_flights(spark, spark.createDataFrame([row(flight=1), row(flight=2)], DDL), f"{scratch_dir}/ranks")
     assert [r.ROW_RANK for r in ranked.collect()] == [1, 1]
+
+
+def test_rows_that_a_feed_lacks_are_found_by_key_without_moving_rows(spark):
+    target = frame(spark, [row(flight=i, delay=i) for i in range(20)] + [row(flight=None)])
+    feed = frame(spark, [row(flight=i, delay=-i) for i in range(18)] + [row(flight=None, delay=3)])
+    kept = rows_with_keys(target, unmatched_keys(target, feed).localCheckpoint())
+    assert sorted(map(str, kept.unionByName(feed).collect())) == sorted(map(str, upsert(target, feed).collect()))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
