@@ -46,6 +46,8 @@ from apron.schema import (
     FEED_WINDOW_DAYS,
     FLIGHT_DATE,
     FLIGHT_KEY,
+    INGESTED_AT,
+    LINEAGE,
     REQUIRED_FLIGHT_COLUMNS,
     ROW_RANK,
     RUN_DATE,
@@ -555,11 +557,19 @@ def version_history(spark: SparkSession, layout: Layout) -> DataFrame:
     """Every version of each flight that Silver has held, from Bronze and the run log.
 
     Bronze keeps the feeds as received, so versions need no storage of their own. Runs that
-    failed their checks never reached Silver and are left out.
+    failed their checks never reached Silver and are left out. Flights of dates that no merged
+    feed holds have one version, their row in Silver. The other rows are moved once, by key.
     """
-    initial = deduplicate(prepare_flights(read_table(spark, layout.bronze_flights))).withColumn(RUN_DATE, F.lit(None).cast("date"))
     merged = [r[RUN_DATE] for r in read_run_log(spark, layout).where("STATUS = 'SUCCEEDED'").select(RUN_DATE).collect()]
+    silver = read_silver(spark, layout)
+    only = silver.drop(*LINEAGE).columns
+    unchanged = silver.select(*only, F.col(INGESTED_AT).alias("VALID_FROM"), F.lit(None).cast("timestamp").alias("VALID_TO"))
     if not merged:
-        return flight_versions(initial)
+        return unchanged
     feeds = prepare_flights(read_table(spark, layout.bronze_feeds).where(F.col(RUN_DATE).isin(merged)))
-    return flight_versions(initial.unionByName(deduplicate(feeds, scope=(RUN_DATE,))))
+    # One value per flight date of the feeds.
+    dates = [r[FLIGHT_DATE] for r in feeds.select(FLIGHT_DATE).distinct().collect()]
+    initial = prepare_flights(read_table(spark, layout.bronze_flights)).where(F.col(FLIGHT_DATE).isin(dates))
+    rows = initial.withColumn(RUN_DATE, F.lit(None).cast("date")).unionByName(feeds).repartition(*FLIGHT_KEY)
+    versions = flight_versions(deduplicate(rows, scope=(RUN_DATE,)))
+    return versions.unionByName(unchanged.where(~F.col(FLIGHT_DATE).isin(dates)))

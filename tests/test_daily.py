@@ -161,6 +161,11 @@ def test_versions_reproduce_silver_of_any_day(spark, small, replayed):
     assert _rows(then.select(silver.columns)) == _rows(initial.select(silver.columns))
 
 
+def test_versions_move_rows_once(spark, replayed):
+    plan = daily.version_history(spark, replayed[0])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_revisions_lead_from_the_first_gold_to_the_last(spark, small, replayed):
     layout, records = replayed
     initial = deduplicate(prepare_flights(refresh.bronze_rows(spark, _history(small), LOAD_TIME)))
