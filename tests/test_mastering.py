@@ -183,3 +183,12 @@ def test_rows_that_a_feed_lacks_are_found_by_key_without_moving_rows(spark):
     kept = rows_with_keys(target, unmatched_keys(target, feed).localCheckpoint())
     assert sorted(map(str, kept.unionByName(feed).collect())) == sorted(map(str, upsert(target, feed).collect()))
     assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tails_are_collected_only_for_flights_with_several_rows(spark):
+    silver = frame(spark, [row("N2"), row("N1"), row("N1", flight=2), row("N3", flight=3), row("N3", flight=3)])
+    variants = quality.stale_key_variants(silver)
+    assert sorted((r.FLIGHT_NUMBER, r.TAILS, r.ROWS) for r in variants.collect()) == [(1, ["N1", "N2"], 2), (3, ["N3"], 2)]
+    plan = quality.stale_key_variants(silver)._jdf.queryExecution().executedPlan().toString()
+    # The plan is printed from its result down, so the filter on the window comes first in the work.
+    assert "Window" in plan and plan.index("ObjectHashAggregate") < plan.index("Window")
