@@ -161,21 +161,22 @@ def aircraft_days(silver: DataFrame, bounds=None) -> DataFrame:
     ``OWNER_MINUTES``, ``AIRLINES`` (sorted codes with day minutes), ``TOP_AIRLINES``
     (how many share the top minutes), ``FLIGHTS`` and ``IS_DAY`` (the
     aircraft-day exists). Each group collects one ``(-minutes, airline)`` pair
-    per airline that flew it - bounded by the carrier list, not by the data -
-    and the owner is the least pair, so the aggregation stays hash-based.
+    per airline that flew it - bounded by the carrier list, not by the data.
+    The owner is the least pair. It has its own aggregate, so reports that need
+    only the owner collect no pairs.
     """
     per_airline = airline_minutes(silver, bounds)
     day = F.when(F.col("IN_BOUNDS"), F.col("DAY_MINUTES")).otherwise(F.lit(0))
     flying = day > 0
+    flown = F.when(flying, F.struct((-day).alias("neg"), F.col("AIRLINE").alias("airline")))
     grouped = per_airline.groupBy(FLIGHT_DATE, "TAIL_NUMBER").agg(
         F.sum(day).cast("bigint").alias("FLIGHT_MINUTES"),
         F.sum("NIGHT_MINUTES").cast("bigint").alias("NIGHT_FLIGHT_MINUTES"),
-        F.collect_list(F.when(flying, F.struct((-day).alias("neg"), F.col("AIRLINE").alias("airline")))).alias(
-            "_flown"
-        ),
+        F.min(flown).alias("_owner"),
+        F.collect_list(flown).alias("_flown"),
         F.sum(F.when(flying, F.col("FLIGHTS")).otherwise(F.lit(0))).cast("bigint").alias("FLIGHTS"),
     )
-    owner = F.array_min("_flown")
+    owner = F.col("_owner")
     minutes = F.transform("_flown", lambda x: -x["neg"])
     return grouped.select(
         FLIGHT_DATE,

@@ -25,6 +25,12 @@ def test_blank_means_null_or_spaces_only(spark):
     assert _values(spark, [0, None], "int", is_blank) == [False, True]
 
 
+def test_whole_numbers_are_not_turned_into_text_to_find_blanks(spark):
+    df = spark.createDataFrame([(1, "x")], "n int, t string")
+    plans = [df.select(is_blank(c).alias("r"))._jdf.queryExecution().optimizedPlan().toString() for c in df.columns]
+    assert ["trim(" in plan for plan in plans] == [False, True]
+
+
 def test_flight_date_null_part_gives_null(spark):
     df = spark.createDataFrame([(None, 2, 3), (2015, 1, 31)], "y int, m int, d int")
     got = [r[0] for r in df.select(flight_date("y", "m", "d")).collect()]

@@ -119,6 +119,18 @@ def test_key_gate_passes_on_empty_input(spark):
     assert (report.ROWS, report.BLANK_KEY_ROWS, report.REPEATED_KEYS, report.PASSED) == (0, 0, 0, True)
 
 
+def test_key_gate_compares_whole_keys_only_where_hashes_repeat(spark, monkeypatch):
+    compared = []
+    report = quality.key_gate_report
+    monkeypatch.setattr(quality, "key_gate_report", lambda df, key: compared.append(key) or report(df, key))
+    unique = frame(spark, [row(flight=i) for i in range(20)])
+    assert quality.enforce_key_gate(unique) == {"ROWS": 20, "BLANK_KEY_ROWS": 0, "REPEATED_KEYS": 0, "PASSED": True}
+    assert not compared
+    with pytest.raises(quality.CheckFailed, match="1 rows with a blank key column, 2 repeated keys"):
+        quality.enforce_key_gate(frame(spark, [row(), row(), row("N2"), row("N2"), row("N2"), row(" ")]))
+    assert compared
+
+
 def test_missed_run_days(spark):
     runs = spark.createDataFrame(
         [(dt.date(2025, 3, 29),), (dt.date(2025, 4, 1),), (dt.date(2025, 4, 3),)], "RUN_DATE date"

@@ -36,6 +36,10 @@ def test_gold_plan_prunes_columns_and_uses_no_python(spark, layout):
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
 
 
+def test_gold_collects_no_lists_of_airlines(spark, layout):
+    assert "collect_list" not in _plan(ground_time(refresh.read_silver(spark, layout)))
+
+
 def test_merge_target_read_is_partition_pruned(spark, layout):
     dates = [dt.date(2025, 3, 20), dt.date(2025, 3, 21)]
     target = refresh.read_silver(spark, layout).where(F.col("FLIGHT_DATE").isin(*dates))
